@@ -2,6 +2,7 @@
 
 from stockflow.functions.numeric import (
     exact_ratio,
+    exact_sum,
     moment_variance,
     round_half_even,
     round_half_up,
@@ -12,6 +13,7 @@ from stockflow.functions.dates import days_between, month_start, utc_day, utc_da
 __all__ = [
     "days_between",
     "exact_ratio",
+    "exact_sum",
     "moment_variance",
     "month_start",
     "round_half_even",

@@ -40,6 +40,16 @@ def moment_variance(n: Column, s1: Column, s2: Column) -> Column:
     return safe_divide(n_ * s2_ - s1_ * s1_, n_ * n_)
 
 
+def exact_sum(col: Column) -> Column:
+    """Sum of doubles that does not depend on the order of addition.
+
+    Each value is fixed to 12 decimal places and summed as a decimal, so the
+    total is the same on every run and partitioning, and rounding it later
+    gives the same digits every time.
+    """
+    return F.sum(col.cast("decimal(38,12)")).cast("double")
+
+
 def round_half_up(col: Column, places: int = 0) -> Column:
     """Round half away from zero, on the shortest decimal form of the double."""
     return F.round(col, places)

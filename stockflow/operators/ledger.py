@@ -30,8 +30,10 @@ from pyspark.sql import functions as F
 
 ID = "inventory_id"
 
-_BY_DAY = Window.partitionBy(ID).orderBy("date")
-_RUNNING = _BY_DAY.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+def _running():
+    """Running total over a position's days, oldest first."""
+    return Window.partitionBy(ID).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def daily_sales(sales: DataFrame) -> DataFrame:
@@ -106,9 +108,9 @@ def ledger_table(opening: DataFrame, purchases: DataFrame, day_sales: DataFrame)
         ID,
         "date",
         "quantity",
-        F.sum("quantity").over(_RUNNING).alias("current_stock"),
+        F.sum("quantity").over(_running()).alias("current_stock"),
         "exact_quantity",
-        F.sum("exact_quantity").over(_RUNNING).alias("exact_stock"),
+        F.sum("exact_quantity").over(_running()).alias("exact_stock"),
     )
 
 

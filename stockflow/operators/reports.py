@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions import exact_ratio, round_half_up, safe_divide
+from stockflow.functions import exact_ratio, exact_sum, round_half_up, safe_divide
 from stockflow.operators.stockouts import matched_late_episodes
 
 ID = "inventory_id"
@@ -118,9 +118,9 @@ def late_arrival_loss(
             raise ValueError("grouping by store needs the position-to-store table")
         rows = rows.join(stores.select(ID, "store").distinct(), ID, "inner")
     return rows.groupBy(by).agg(
-        F.sum("profit").alias("profit"),
-        F.sum("_late_loss").alias("late_arrival_loss"),
-        F.sum("out_of_stock_loss").alias("total_loss"),
+        exact_sum(F.col("profit")).alias("profit"),
+        exact_sum(F.col("_late_loss")).alias("late_arrival_loss"),
+        exact_sum(F.col("out_of_stock_loss")).alias("total_loss"),
     )
 
 
