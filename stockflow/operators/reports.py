@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions import exact_ratio, exact_sum, round_half_up, safe_divide
+from stockflow.functions.text import clean_vendor_name
 from stockflow.operators.stockouts import matched_late_episodes
 
 ID = "inventory_id"
@@ -23,11 +24,6 @@ BEHAVIOUR_COUNTS = (
 )
 
 
-def clean_vendor_name(name: Column) -> Column:
-    """Vendor name without surrounding white space, upper-cased; NULL stays NULL."""
-    return F.upper(F.regexp_replace(name, r"^\s+|\s+$", ""))
-
-
 def order_details(
     on_order: DataFrame,
     late: DataFrame,

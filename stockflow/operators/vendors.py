@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions import exact_ratio, moment_variance, round_half_up, safe_divide
 from stockflow.operators.replenishment import lead_time_moments, lead_times
-from stockflow.operators.reports import clean_vendor_name
+from stockflow.functions.text import clean_vendor_name
 
 
 def vendor_reliability(purchases: DataFrame) -> DataFrame:

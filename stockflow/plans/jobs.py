@@ -28,8 +28,9 @@ from stockflow.operators import stockouts as sto
 from stockflow.operators import supply as sup
 from stockflow.operators import vendors as ven
 from stockflow.plans.analysis import PERIOD, STOCK, StockAnalysis
-from stockflow.plans.workspace import Workspace
-from stockflow.sources.tables import load_tables
+from stockflow.plans.workspace import Workspace, path_exists
+from stockflow.sources import ingest as ing
+from stockflow.sources.tables import SCHEMAS, load_tables, table_path
 
 ID = "inventory_id"
 
@@ -481,3 +482,44 @@ def zero_stock_share(spark: SparkSession, folder: str) -> DataFrame:
 def zero_stock_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Item-by-store matrix of zero-stock shares."""
     return dx.zero_stock_matrix(zero_stock_share(spark, folder))
+
+
+# -- loading raw extracts ------------------------------------------------------------------
+def ingest_purchase_orders(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Validated, de-duplicated order lines; rejected lines go to a quarantine table."""
+    ws = Workspace.for_folder(spark, folder, (ORDERS,), fmt)
+    clean, rejected = ing.clean_purchase_orders(ing.read_raw(spark, folder, ORDERS, fmt))
+    ws.table("purchase_order_rejects", lambda: rejected, (ORDERS,), fmt)
+    return ws.table("purchase_order_lines", lambda: clean, (ORDERS,), fmt)
+
+
+def ingest_store_sales(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Validated till lines without re-sent copies, written partitioned by sales day.
+
+    When the folder also holds both stock snapshots, lines dated outside the
+    period they span are rejected too.
+    """
+    bounded = all(path_exists(spark, table_path(folder, n, fmt)) for n in (OPENING, CLOSING))
+    names = (SALES, OPENING, CLOSING) if bounded else (SALES,)
+    ws = Workspace.for_folder(spark, folder, names, fmt)
+    first = last = None
+    if bounded:
+        t = load_tables(spark, folder, (OPENING, CLOSING), fmt)
+        period = led.period_bounds(led.analysis_period(t.opening, t.closing))
+        first, last = period.start_date, period.end_date
+    clean, rejected = ing.clean_store_sales(ing.read_raw(spark, folder, SALES, fmt), first, last)
+    ws.table("store_sales_rejects", lambda: rejected, names, fmt)
+    # Range partitioning keeps each day's lines in few files and splits a big day over several tasks.
+    written = ws.table(
+        "store_sales_lines", lambda: clean.repartitionByRange("sales_date", ID), names, fmt, partition_by=("sales_date",)
+    )
+    return written.select(*SCHEMAS[SALES].fieldNames())
+
+
+def ingest_stock_snapshots(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Opening and closing counts side by side; ids in only one snapshot are reported."""
+    ws = Workspace.for_folder(spark, folder, (OPENING, CLOSING), fmt)
+    t = load_tables(spark, folder, (OPENING, CLOSING), fmt)
+    pair = ws.table("stock_snapshots", lambda: ing.snapshot_pair(t.opening, t.closing), (OPENING, CLOSING), fmt)
+    ws.table("stock_snapshot_mismatches", lambda: pair.where(~F.col("in_both")), (OPENING, CLOSING), fmt)
+    return pair
