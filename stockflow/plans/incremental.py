@@ -199,3 +199,67 @@ def ledger_table(spark: SparkSession, root: str, opening: DataFrame) -> MergedTa
         "inventory_id", F.col("start_date").alias("date"), F.col("onhand").cast("long").alias("quantity")
     )
     return MergedTable(spark, root, ledger_fold, initial=start)
+
+
+# -- order lines from successive extracts ------------------------------------------------------
+# Columns fixed when an order line is placed; the dates after them fill in later.
+ORDER_LINE_KEY = (
+    "inventory_id",
+    "item",
+    "store",
+    "brand",
+    "vendor_number",
+    "vendor_name",
+    "po_number",
+    "po_date",
+    "purchase_price",
+    "quantity",
+    "pay_amount",
+)
+ORDER_LINE_DATES = ("receiving_date", "invoice_date", "pay_date")
+LINE_SEQ = "line_seq"
+
+
+def numbered_order_lines(extract: DataFrame) -> DataFrame:
+    """One extract's distinct lines, numbered within lines that share every placed column.
+
+    Exact repeats count once. Distinct lines that share the placed columns
+    (split deliveries) are told apart by ``line_seq``, counted in order of
+    their dates with unknown dates last, so a line keeps its number as its
+    dates become known.
+    """
+    order = [F.col(c).asc_nulls_last() for c in ORDER_LINE_DATES]
+    seq = Window.partitionBy(*ORDER_LINE_KEY).orderBy(*order)
+    return extract.select(*ORDER_LINE_KEY, *ORDER_LINE_DATES).dropDuplicates().withColumn(
+        LINE_SEQ, F.row_number().over(seq)
+    )
+
+
+def order_line_fold(previous: DataFrame | None, extract: DataFrame) -> DataFrame:
+    """Upsert an extract into the order-line table: new lines are added, known dates kept.
+
+    A date known in the newer extract replaces the stored one; a date the
+    newer extract leaves empty keeps the stored value. Lines missing from
+    the newer extract stay as they were.
+    """
+    newer = numbered_order_lines(extract)
+    if previous is None:
+        return newer
+    keys = [*ORDER_LINE_KEY, LINE_SEQ]
+    new, old = newer.alias("new"), previous.alias("old")
+    # vendor_name can be NULL, so keys match null-safely.
+    match = [F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in keys]
+    joined = new.join(old, match, "full_outer")
+    return joined.select(
+        *[F.coalesce(F.col(f"new.{k}"), F.col(f"old.{k}")).alias(k) for k in keys],
+        *[F.coalesce(F.col(f"new.{c}"), F.col(f"old.{c}")).alias(c) for c in ORDER_LINE_DATES],
+    )
+
+
+def order_line_table(spark: SparkSession, root: str) -> MergedTable:
+    """The order-line table kept at ``root``, one batch per extract day.
+
+    Each batch is a whole extract, so merge them one at a time
+    (``apply(extracts, batches_per_merge=1)``).
+    """
+    return MergedTable(spark, root, order_line_fold)

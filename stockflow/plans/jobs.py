@@ -27,6 +27,7 @@ from stockflow.operators import snapshots as snap
 from stockflow.operators import stockouts as sto
 from stockflow.operators import supply as sup
 from stockflow.operators import vendors as ven
+from stockflow.plans import incremental as inc
 from stockflow.plans.analysis import PERIOD, STOCK, StockAnalysis
 from stockflow.plans.workspace import Workspace, path_exists
 from stockflow.sources import ingest as ing
@@ -523,3 +524,43 @@ def ingest_stock_snapshots(spark: SparkSession, folder: str, fmt: str = "parquet
     pair = ws.table("stock_snapshots", lambda: ing.snapshot_pair(t.opening, t.closing), (OPENING, CLOSING), fmt)
     ws.table("stock_snapshot_mismatches", lambda: pair.where(~F.col("in_both")), (OPENING, CLOSING), fmt)
     return pair
+
+
+# -- tables kept current by merging daily batches --------------------------------------------
+def incremental_ledger_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every-line stock ledger kept current by merging one batch per recorded day.
+
+    Sales lines join the batch of the UTC day they were recorded, receipts
+    the batch of their receiving day. Progress is kept under ``root``
+    (by default a workspace folder for these sources), so a stopped run
+    resumes from the last merged batch and a finished one returns at once.
+    """
+    names = (OPENING, ORDERS, SALES)
+    t = load_tables(spark, folder, names)
+    if root is None:
+        root = Workspace.for_folder(spark, folder, names).location("incremental_ledger", names)
+    table = inc.ledger_table(spark, root, t.opening)
+    return table.apply(inc.ledger_batches(t.purchases, t.sales)).select(*inc.LEDGER_KEYS, "quantity", "current_stock")
+
+
+def daily_sales_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Position-by-day sales totals kept current by merging each recorded day's till lines."""
+    names = (SALES,)
+    t = load_tables(spark, folder, names)
+    if root is None:
+        root = Workspace.for_folder(spark, folder, names).location("daily_sales", names)
+    table = inc.daily_sales_table(spark, root)
+    return table.apply(inc.sales_batches(t.sales)).select(*inc.SALES_KEYS, *inc.SALES_MEASURES)
+
+
+def purchase_order_upsert(spark: SparkSession, extracts: DataFrame, root: str) -> DataFrame:
+    """Order lines after upserting each extract in ``extracts``, oldest ``extract_day`` first.
+
+    ``extracts`` holds whole purchase-order extracts, told apart by an
+    ``extract_day`` column. Each is merged into the table under ``root``:
+    new lines are added and receiving, invoice and payment dates fill in as
+    they become known. Merged extracts are recorded, so a rerun only merges
+    the newer ones.
+    """
+    table = inc.order_line_table(spark, root)
+    return table.apply(extracts.withColumnRenamed("extract_day", inc.BATCH), batches_per_merge=1)
