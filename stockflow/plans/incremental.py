@@ -33,6 +33,11 @@ from stockflow.plans.workspace import path_exists
 
 BATCH = "batch"
 
+
+def _tag(batch) -> str:
+    """Folder name part for a batch: ISO day for dated batches, the number otherwise."""
+    return batch.isoformat() if isinstance(batch, date) else str(batch)
+
 Fold = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
@@ -61,7 +66,7 @@ class MergedTable:
     def _path(self, part: str) -> str:
         return f"{self.root}/{part}"
 
-    def applied_through(self) -> date | None:
+    def applied_through(self):
         """The last batch whose merge has committed, or None before the first."""
         progress = self._path("progress")
         if not path_exists(self.spark, progress):
@@ -73,10 +78,10 @@ class MergedTable:
         through = self.applied_through()
         if through is None:
             return None if self.initial is None else self.fold(None, self.initial)
-        return self.spark.read.parquet(self._path(f"merged/through={through.isoformat()}"))
+        return self.spark.read.parquet(self._path(f"merged/through={_tag(through)}"))
 
     # -- merging ------------------------------------------------------------
-    def pending_batches(self, changes: DataFrame) -> list[date]:
+    def pending_batches(self, changes: DataFrame) -> list:
         """Batch days in ``changes`` later than the last applied one, oldest first."""
         done = self.applied_through()
         days = changes.select(BATCH).distinct()
@@ -109,7 +114,7 @@ class MergedTable:
             self._merge_run(run)
         return self.current()
 
-    def _merge_run(self, run: list[date]) -> None:
+    def _merge_run(self, run: list) -> None:
         through = self.applied_through()
         previous = self.current() if through is not None else self.initial_state()
         first, last = run[0], run[-1]
@@ -117,9 +122,9 @@ class MergedTable:
             F.col(BATCH).between(F.lit(first), F.lit(last))
         )
         merged = self.fold(previous, written.drop(BATCH))
-        merged.write.mode("overwrite").parquet(self._path(f"merged/through={last.isoformat()}"))
+        merged.write.mode("overwrite").parquet(self._path(f"merged/through={_tag(last)}"))
         marker = self.spark.range(1).select(F.lit(last).alias("through"))
-        marker.write.mode("overwrite").parquet(self._path(f"progress/through_day={last.isoformat()}"))
+        marker.write.mode("overwrite").parquet(self._path(f"progress/through_batch={_tag(last)}"))
 
     def initial_state(self) -> DataFrame | None:
         return None if self.initial is None else self.fold(None, self.initial)
