@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stockflow.operators import classes as cls_ops
 from stockflow.operators import diagnostics as dx
+from stockflow.operators import forecast as fc
 from stockflow.operators import fulfilment as ful
 from stockflow.operators import ledger as led
 from stockflow.operators import profit as prof
@@ -526,6 +527,17 @@ def ingest_stock_snapshots(spark: SparkSession, folder: str, fmt: str = "parquet
     return pair
 
 
+def demand_forecast(
+    spark: SparkSession,
+    folder: str,
+    horizon_days: int = fc.DEFAULT_HORIZON_DAYS,
+    smoothing: float = fc.DEFAULT_SMOOTHING,
+) -> DataFrame:
+    """Daily demand forecast per position for the days after the period."""
+    t = load_tables(spark, folder, (DEMAND, SALES, OPENING))
+    return fc.demand_forecast(t.demand, t.sales, t.opening, horizon_days, smoothing)
+
+
 # -- tables kept current by merging daily batches --------------------------------------------
 def incremental_ledger_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every-line stock ledger kept current by merging one batch per recorded day.
