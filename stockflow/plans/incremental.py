@@ -2,14 +2,14 @@
 
 A :class:`MergedTable` lives in one folder:
 
-* ``batches/batch=<day>/``: each batch's changes, already reduced to one
-  row per key. A batch is written by overwriting only its own partition,
-  so writing it again gives the same files and never counts twice.
+* ``arrivals/after=<day>/``: the changes of every batch later than that
+  day, already reduced to one row per key and batch, written once before
+  the merges that apply them. Writing them again gives the same files.
 * ``merged/through=<day>/``: the table after every batch up to that day.
   A merge reads the previous version and the new batches and writes a new
   version to a new folder, so no job reads and overwrites the same files.
-* ``progress/through=<day>/``: written after a merge has committed; the
-  newest one names the last applied batch.
+* ``progress/<day>``: an empty marker created after a merge has
+  committed; the newest one names the last applied batch.
 
 A run lists the batches later than the last applied one, oldest first,
 and merges them in runs of at most ``batches_per_merge``. A stop at any
@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import utc_day
-from stockflow.plans.workspace import path_exists
 
 BATCH = "batch"
 
@@ -68,66 +67,81 @@ class MergedTable:
 
     def applied_through(self):
         """The last batch whose merge has committed, or None before the first."""
-        progress = self._path("progress")
-        if not path_exists(self.spark, progress):
-            return None
-        return self.spark.read.parquet(progress).agg(F.max("through")).first()[0]
+        marks = [_parse_tag(name) for name in list_names(self.spark, self._path("progress"))]
+        return max(marks) if marks else None
 
     def current(self) -> DataFrame | None:
         """The table after the last applied batch (the initial table before any)."""
-        through = self.applied_through()
+        return self._version(self.applied_through())
+
+    def _version(self, through) -> DataFrame | None:
         if through is None:
-            return None if self.initial is None else self.fold(None, self.initial)
+            return self.initial_state()
         return self.spark.read.parquet(self._path(f"merged/through={_tag(through)}"))
 
-    # -- merging ------------------------------------------------------------
-    def pending_batches(self, changes: DataFrame) -> list:
-        """Batch days in ``changes`` later than the last applied one, oldest first."""
-        done = self.applied_through()
-        days = changes.select(BATCH).distinct()
-        if done is not None:
-            days = days.where(F.col(BATCH) > F.lit(done))
-        return sorted(r[0] for r in days.collect())
+    def initial_state(self) -> DataFrame | None:
+        return None if self.initial is None else self.fold(None, self.initial)
 
+    # -- merging ------------------------------------------------------------
     def apply(self, changes: DataFrame, batches_per_merge: int = 31, max_merges: int | None = None) -> DataFrame | None:
         """Merge every pending batch of ``changes`` (a ``batch`` column plus the rows).
 
-        Pending batches are first written to the batch folder in one job, each
-        into its own partition, so the source is scanned once however many
-        merges follow. ``max_merges`` stops after that many merges, as a stop
-        would; the next call carries on from the recorded batch.
+        The changes later than the last applied batch are first written once
+        to ``arrivals/after=<last applied>``, range partitioned by batch and
+        key and sorted by batch, so the source is scanned once however many
+        merges follow, a large batch is spread over many tasks, and each merge
+        reads only the files whose batch range it needs. Writing the same
+        arrivals again gives the same files. ``max_merges`` stops after that
+        many merges, as a stop would; the next call carries on from the
+        recorded batch.
         """
-        pending = self.pending_batches(changes)
-        if not pending:
-            return self.current()
-        first, last = pending[0], pending[-1]
-        (
-            changes.where(F.col(BATCH).between(F.lit(first), F.lit(last)))
-            .repartition(BATCH)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(self._path("batches"))
-        )
+        done = self.applied_through()
+        todo = changes if done is None else changes.where(F.col(BATCH) > F.lit(done))
+        key = [c for c in todo.columns if c != BATCH][:1]
+        arrivals = self._path(f"arrivals/after={_tag(done) if done is not None else 'start'}")
+        todo.repartitionByRange(BATCH, *key).sortWithinPartitions(BATCH).write.mode("overwrite").parquet(arrivals)
+        written = self.spark.read.parquet(arrivals)
+        pending = sorted(r[0] for r in written.select(BATCH).distinct().collect())
         runs = [pending[i : i + batches_per_merge] for i in range(0, len(pending), batches_per_merge)]
+        through = done
         for run in runs[:max_merges]:
-            self._merge_run(run)
-        return self.current()
+            self._merge_run(written, run, through)
+            through = run[-1]
+        return self._version(through)
 
-    def _merge_run(self, run: list) -> None:
-        through = self.applied_through()
-        previous = self.current() if through is not None else self.initial_state()
+    def _merge_run(self, written: DataFrame, run: list, through) -> None:
+        previous = self._version(through)
         first, last = run[0], run[-1]
-        written = self.spark.read.parquet(self._path("batches")).where(
-            F.col(BATCH).between(F.lit(first), F.lit(last))
-        )
-        merged = self.fold(previous, written.drop(BATCH))
+        batch = written.where(F.col(BATCH).between(F.lit(first), F.lit(last)))
+        merged = self.fold(previous, batch.drop(BATCH))
         merged.write.mode("overwrite").parquet(self._path(f"merged/through={_tag(last)}"))
-        marker = self.spark.range(1).select(F.lit(last).alias("through"))
-        marker.write.mode("overwrite").parquet(self._path(f"progress/through_batch={_tag(last)}"))
+        mark_done(self.spark, self._path(f"progress/{_tag(last)}"))
 
-    def initial_state(self) -> DataFrame | None:
-        return None if self.initial is None else self.fold(None, self.initial)
+
+def _parse_tag(text: str):
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        return int(text)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist), skipping hidden ones."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return [n for n in names if not n.startswith(("_", "."))]
+
+
+def mark_done(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, the last step of a committed merge."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hpath, True).close()
 
 
 # -- the two maintained tables ---------------------------------------------------------------
