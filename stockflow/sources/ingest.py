@@ -19,9 +19,10 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockflow.functions.text import clean_vendor_name
-from stockflow.sources.tables import SCHEMAS, read_table, table_path
+from stockflow.sources.tables import CSV_DATE_FORMAT, CSV_TIMESTAMP_FORMAT, SCHEMAS, read_table, table_path
 
 REASON = "reject_reason"
 CORRUPT = "_corrupt_record"
@@ -48,14 +49,18 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
         return read_table(spark, folder, name).withColumn(CORRUPT, F.lit(None).cast("string"))
     if fmt != "csv":
         raise ValueError(f"unsupported format {fmt!r}")
-    schema = SCHEMAS[name].add(CORRUPT, "string")
+    # A new schema: StructType.add would change the shared declared schema in place.
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField(CORRUPT, T.StringType(), True)])
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("nullValue", "\\N")
-        .option("dateFormat", "yyyy-MM-dd")
+        .option("dateFormat", CSV_DATE_FORMAT)
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(table_path(folder, name, "csv"))
     )
 

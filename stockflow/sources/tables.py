@@ -75,6 +75,11 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+# Dates and timestamps in comma-separated files; timestamps keep microseconds and the UTC offset.
+CSV_DATE_FORMAT = "yyyy-MM-dd"
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a comma-separated file with a header row, by column position.
 
@@ -87,16 +92,30 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("nullValue", "\\N")
         .option("enforceSchema", True)
-        .option("dateFormat", "yyyy-MM-dd")
+        .option("dateFormat", CSV_DATE_FORMAT)
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a table as comma-separated files with a header and no index column."""
-    df.write.mode(mode).option("header", True).option("nullValue", "\\N").option(
-        "dateFormat", "yyyy-MM-dd"
-    ).csv(path)
+    """Write a table as comma-separated files with a header and no index column.
+
+    Values keep their leading and trailing spaces, and timestamps their
+    microseconds, so a read with :func:`read_csv` gives the same rows.
+    """
+    (
+        df.write.mode(mode)
+        .option("header", True)
+        .option("nullValue", "\\N")
+        .option("dateFormat", CSV_DATE_FORMAT)
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 @dataclass(frozen=True)
