@@ -21,7 +21,7 @@ Flow::
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -263,6 +263,48 @@ class StockAnalysis:
     def vendor_report(self) -> DataFrame:
         return self._keep("vendor_scorecard", lambda: ven.vendor_reliability(self.purchases), ORDERS)
 
+    # -- named views for SQL ------------------------------------------------
+    def _views(self) -> dict[str, Callable[[], DataFrame]]:
+        return {
+            "stock_ledger": lambda: self.ledger,
+            "stock_ledger_exact": lambda: self.exact_ledger,
+            "stockout_events": lambda: self.events,
+            "late_arrivals": lambda: self.late,
+            "stock_on_order_date": lambda: self.on_order,
+            "stockout_episodes": lambda: self.episodes,
+            "stockout_loss": lambda: self.loss,
+            "abc_classes": lambda: self.abc,
+            "safety_stock": lambda: self.safety,
+            "reorder_points": lambda: self.rop,
+            "order_details": lambda: self.details(),
+            "class_scorecard": lambda: self.class_report,
+            "store_scorecard": lambda: self.store_report,
+            "vendor_reliability": lambda: self.vendor_report,
+        }
+
+    def register_views(self, names: Iterable[str] | None = None, prefix: str = "") -> list[str]:
+        """Register derived tables as temporary views, so Spark SQL can query them by name.
+
+        ``names`` picks some of the tables (all by default); only those are
+        built. Returns the view names, ``prefix`` + table name.
+        """
+        views = self._views()
+        wanted = list(views) if names is None else list(names)
+        unknown = [n for n in wanted if n not in views]
+        if unknown:
+            raise ValueError(f"no derived table named {', '.join(unknown)}")
+        registered = []
+        for name in wanted:
+            views[name]().createOrReplaceTempView(prefix + name)
+            registered.append(prefix + name)
+        return registered
+
+    def release_views(self, views: Iterable[str]) -> None:
+        """Drop temporary views made by :meth:`register_views`."""
+        spark = next(f for f in vars(self.tables).values() if f is not None).sparkSession
+        for view in views:
+            spark.catalog.dropTempView(view)
+
     def totals(self) -> DataFrame:
         """Headline totals over the classified positions."""
         return prof.profit_totals(self.abc)
