@@ -22,8 +22,9 @@ with data.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from pyspark.sql import functions as F
 from stockflow.functions.dates import utc_day
 
 BATCH = "batch"
+# Folder-name column of a month-partitioned table version.
+MONTH_PART = "month_part"
 
 
 def _tag(batch) -> str:
@@ -53,13 +56,33 @@ def additive_fold(keys: Sequence[str], measures: Sequence[str]) -> Fold:
 
 
 class MergedTable:
-    """A keyed table maintained by merging batches of changes in batch order."""
+    """A keyed table maintained by merging batches of changes in batch order.
+
+    With ``month_of`` set to the table's date key, the table is kept as one
+    folder per calendar month of that date, and a merge rewrites only the
+    months it changes: the months of its changes, and with ``running`` set
+    (a running balance per key, like the ledger) every later month too. The
+    balance carried into the first rewritten month is the sum of
+    ``quantity`` per key over the earlier months, which are read but not
+    rewritten. The progress marker of a merge holds the folder of every
+    month, so months a merge leaves alone carry over without a copy.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, fold: Fold, initial: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        fold: Fold,
+        initial: DataFrame | None = None,
+        month_of: str | None = None,
+        running: bool = False,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fold = fold
         self.initial = initial
+        self.month_of = month_of
+        self.running = running
 
     # -- state on disk ----------------------------------------------------
     def _path(self, part: str) -> str:
@@ -74,10 +97,15 @@ class MergedTable:
         """The table after the last applied batch (the initial table before any)."""
         return self._version(self.applied_through())
 
+    def _months(self, through) -> dict[str, str]:
+        return json.loads(read_text(self.spark, self._path(f"progress/{_tag(through)}")) or "{}")
+
     def _version(self, through) -> DataFrame | None:
         if through is None:
             return self.initial_state()
-        return self.spark.read.parquet(self._path(f"merged/through={_tag(through)}"))
+        if self.month_of is None:
+            return self.spark.read.parquet(self._path(f"merged/through={_tag(through)}"))
+        return self.spark.read.parquet(*sorted(self._months(through).values()))
 
     def initial_state(self) -> DataFrame | None:
         return None if self.initial is None else self.fold(None, self.initial)
@@ -110,12 +138,54 @@ class MergedTable:
         return self._version(through)
 
     def _merge_run(self, written: DataFrame, run: list, through) -> None:
-        previous = self._version(through)
         first, last = run[0], run[-1]
-        batch = written.where(F.col(BATCH).between(F.lit(first), F.lit(last)))
-        merged = self.fold(previous, batch.drop(BATCH))
-        merged.write.mode("overwrite").parquet(self._path(f"merged/through={_tag(last)}"))
-        mark_done(self.spark, self._path(f"progress/{_tag(last)}"))
+        batch = written.where(F.col(BATCH).between(F.lit(first), F.lit(last))).drop(BATCH)
+        if self.month_of is None:
+            merged = self.fold(self._version(through), batch)
+            merged.write.mode("overwrite").parquet(self._path(f"merged/through={_tag(last)}"))
+            mark_done(self.spark, self._path(f"progress/{_tag(last)}"))
+            return
+        self._merge_months(batch, through, last)
+
+    def _merge_months(self, batch: DataFrame, through, last) -> None:
+        month = F.trunc(F.col(self.month_of), "month")
+        if through is None:
+            kept: dict[str, str] = {}
+            merged = self.fold(None, batch if self.initial is None else self.initial.unionByName(batch))
+        else:
+            months = self._months(through)
+            touched = sorted(r[0].isoformat() for r in batch.select(month.alias("m")).distinct().collect())
+            if not touched:
+                mark_done(self.spark, self._path(f"progress/{_tag(last)}"), json.dumps(months))
+                return
+            if self.running:
+                redo = {m for m in months if m >= touched[0]} | set(touched)
+            else:
+                redo = set(touched)
+            kept = {m: path for m, path in months.items() if m not in redo}
+            previous_paths = sorted(path for m, path in months.items() if m in redo)
+            previous = self.spark.read.parquet(*previous_paths) if previous_paths else None
+            if self.running and kept:
+                merged = self._fold_after_carry(previous, batch, kept, touched[0])
+            else:
+                merged = self.fold(previous, batch)
+        out = self._path(f"versions/through={_tag(last)}")
+        merged.withColumn(MONTH_PART, month).write.mode("overwrite").partitionBy(MONTH_PART).parquet(out)
+        prefix = f"{MONTH_PART}="
+        new = {n[len(prefix) :]: f"{out}/{n}" for n in list_names(self.spark, out) if n.startswith(prefix)}
+        mark_done(self.spark, self._path(f"progress/{_tag(last)}"), json.dumps({**kept, **new}))
+
+    def _fold_after_carry(self, previous: DataFrame | None, batch: DataFrame, kept: dict[str, str], start: str) -> DataFrame:
+        """Fold the rewritten months, starting each key from its balance before them."""
+        key = batch.columns[0]
+        before = self.spark.read.parquet(*sorted(kept.values()))
+        start_day = date.fromisoformat(start)
+        carry = before.groupBy(key).agg(F.sum("quantity").alias("quantity")).select(
+            key, F.lit(start_day - timedelta(days=1)).alias(self.month_of), "quantity"
+        )
+        rows = carry if previous is None else previous.select(*carry.columns).unionByName(carry)
+        folded = self.fold(rows, batch)
+        return folded.where(F.col(self.month_of) >= F.lit(start_day))
 
 
 def _parse_tag(text: str):
@@ -136,12 +206,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [n for n in names if not n.startswith(("_", "."))]
 
 
-def mark_done(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, the last step of a committed merge."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(hpath, True).close()
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def mark_done(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create the marker file of a committed merge, holding ``text``; the last step of a merge."""
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole content of a small text file."""
+    fs, hpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 # -- the two maintained tables ---------------------------------------------------------------
@@ -168,7 +255,7 @@ def sales_batches(sales: DataFrame) -> DataFrame:
 
 def daily_sales_table(spark: SparkSession, root: str) -> MergedTable:
     """The position-by-day sales table kept at ``root``."""
-    return MergedTable(spark, root, additive_fold(SALES_KEYS, SALES_MEASURES))
+    return MergedTable(spark, root, additive_fold(SALES_KEYS, SALES_MEASURES), month_of="sales_date")
 
 
 LEDGER_KEYS = ("inventory_id", "date")
@@ -217,7 +304,7 @@ def ledger_table(spark: SparkSession, root: str, opening: DataFrame) -> MergedTa
     start = opening.select(
         "inventory_id", F.col("start_date").alias("date"), F.col("onhand").cast("long").alias("quantity")
     )
-    return MergedTable(spark, root, ledger_fold, initial=start)
+    return MergedTable(spark, root, ledger_fold, initial=start, month_of="date", running=True)
 
 
 # -- order lines from successive extracts ------------------------------------------------------

@@ -248,7 +248,9 @@ def run_stockout_alerts(
     ``alert_log/batch_id=<n>`` with ``raised`` true or false.
     """
     spark = feed.sparkSession
-    table = inc.MergedTable(spark, f"{root}/ledger", inc.ledger_fold, initial=_fixed_movements(opening, purchases))
+    table = inc.MergedTable(
+        spark, f"{root}/ledger", inc.ledger_fold, initial=_fixed_movements(opening, purchases), month_of="date", running=True
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changes = (
@@ -279,5 +281,7 @@ def run_stockout_alerts(
 
 def stockout_alerts_result(spark: SparkSession, root: str, opening: DataFrame, purchases: DataFrame) -> DataFrame:
     """Positions and days whose end-of-day stock is exactly zero in the current ledger."""
-    table = inc.MergedTable(spark, f"{root}/ledger", inc.ledger_fold, initial=_fixed_movements(opening, purchases))
+    table = inc.MergedTable(
+        spark, f"{root}/ledger", inc.ledger_fold, initial=_fixed_movements(opening, purchases), month_of="date", running=True
+    )
     return _zero_days(table.current())

@@ -130,3 +130,33 @@ def test_order_line_upsert_fills_dates_and_keeps_split_lines(spark, tmp_path):
         ("A_1", D(2025, 3, 9), D(2025, 3, 4)),
         ("B_1", None, D(2025, 3, 4)),
     ]
+
+
+def test_month_folders_rewrite_only_changed_and_later_months(spark, tmp_path):
+    """Made-up movements over three months; late lines land in earlier months."""
+    schema = "batch int, inventory_id string, date date, quantity bigint"
+    start = spark.createDataFrame(
+        [("P", date(2025, 1, 1), 10), ("Q", date(2025, 1, 1), 4)], "inventory_id string, date date, quantity bigint"
+    )
+    batches = [
+        [(1, "P", date(2025, 1, 5), -2), (1, "Q", date(2025, 1, 9), -1)],
+        [(2, "P", date(2025, 3, 10), -3)],
+        [(3, "P", date(2025, 2, 3), -1), (3, "Q", date(2025, 2, 20), 5)],
+        [(4, "Q", date(2025, 3, 2), -8)],
+    ]
+    root = str(tmp_path / "ledger")
+    table = inc.MergedTable(spark, root, inc.ledger_fold, initial=start, month_of="date", running=True)
+    seen = []
+    manifests = []
+    for rows in batches:
+        seen.extend(rows)
+        table.apply(spark.createDataFrame(seen, schema), batches_per_merge=1)
+        manifests.append(table._months(table.applied_through()))
+        expected = inc.ledger_fold(None, start.unionByName(spark.createDataFrame(seen, schema).drop("batch")))
+        assert sorted(_rows(table.current())) == sorted(_rows(expected))
+    # The last merge only touched March: January and February keep their folders.
+    assert manifests[3]["2025-01-01"] == manifests[2]["2025-01-01"]
+    assert manifests[3]["2025-02-01"] == manifests[2]["2025-02-01"]
+    assert manifests[3]["2025-03-01"] != manifests[2]["2025-03-01"]
+    # The late February lines rewrote February and March, not January.
+    assert manifests[2]["2025-01-01"] == manifests[1]["2025-01-01"]
