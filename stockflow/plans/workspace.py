@@ -94,6 +94,14 @@ def source_fingerprint(spark: SparkSession, path: str) -> str:
     return digest.hexdigest()[:16]
 
 
+BUCKETS_SETTING = "spark.stockflow.buckets"
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """Buckets of the bucketed shared tables: ``spark.stockflow.buckets``, else the shuffle partitions."""
+    return int(spark.conf.get(BUCKETS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 class Workspace:
     """Folder of finished tables keyed by code version, parameters and sources.
 
@@ -134,11 +142,12 @@ class Workspace:
     ) -> DataFrame:
         """Read the finished table, or build, write and then read it.
 
-        ``bucket_by`` hash-partitions the files by that column into as many
-        buckets as ``spark.sql.shuffle.partitions``, so later joins and
-        windows on the column can read them without another shuffle.
+        ``bucket_by`` hash-partitions the files by that column into
+        ``spark.stockflow.buckets`` buckets (by default as many as
+        ``spark.sql.shuffle.partitions``), so later joins and windows on the
+        column can read them without another shuffle.
         """
-        n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if bucket_by else 0
+        n_buckets = bucket_count(self.spark) if bucket_by else 0
         if bucket_by:
             params = f"{params}|buckets={n_buckets}"
         path = self.location(name, depends_on, params)
