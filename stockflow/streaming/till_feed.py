@@ -96,15 +96,61 @@ def run_position_sales(feed: DataFrame, root: str, available_now: bool = True) -
     return _start(writer, root, "position_sales", available_now)
 
 
-def position_sales_result(spark: SparkSession, root: str) -> DataFrame:
-    """The latest total of every position-day written so far."""
-    updates = spark.read.parquet(f"{root}/position_sales_updates")
+def _latest(rows: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("units", "revenue"), BATCH_ID)
     return (
-        updates.groupBy("inventory_id", "sales_date")
-        .agg(latest.alias("t"))
-        .select("inventory_id", "sales_date", "t.units", "t.revenue")
+        rows.groupBy("inventory_id", "sales_date")
+        .agg(latest.alias("t"), F.max(BATCH_ID).alias(BATCH_ID))
+        .select("inventory_id", "sales_date", "t.units", "t.revenue", BATCH_ID)
+    )
+
+
+def _compacted_through(spark: SparkSession, root: str) -> int | None:
+    marks = [int(n) for n in inc.list_names(spark, f"{root}/position_sales_compacted/done")]
+    return max(marks) if marks else None
+
+
+def _position_rows(spark: SparkSession, root: str, through: int | None = None) -> DataFrame:
+    """Compacted totals plus the update folders after them (up to ``through`` when given)."""
+    done = _compacted_through(spark, root)
+    prefix = f"{BATCH_ID}="
+    ids = [int(n[len(prefix) :]) for n in inc.list_names(spark, f"{root}/position_sales_updates") if n.startswith(prefix)]
+    wanted = [i for i in ids if (done is None or i > done) and (through is None or i <= through)]
+    parts = [spark.read.parquet(f"{root}/position_sales_updates/{prefix}{i}").withColumn(BATCH_ID, F.lit(i).cast("long"))
+             for i in sorted(wanted)]
+    if done is not None:
+        parts.insert(0, spark.read.parquet(f"{root}/position_sales_compacted/through={done}"))
+    if not parts:
+        return spark.createDataFrame([], f"inventory_id string, sales_date date, units bigint, revenue double, {BATCH_ID} long")
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows
+
+
+def position_sales_result(spark: SparkSession, root: str) -> DataFrame:
+    """The latest total of every position-day written so far."""
+    return _latest(_position_rows(spark, root)).drop(BATCH_ID)
+
+
+def compact_position_sales(spark: SparkSession, root: str) -> int | None:
+    """Fold every committed micro-batch's updates into one table; returns the last batch folded.
+
+    Only batches in Spark's commit log are folded, so a batch still being
+    written is left for the next compaction. The result then reads the
+    compacted table and only the update folders after it. Safe to run while
+    the stream runs, and again after a stop.
+    """
+    commits = [int(n) for n in inc.list_names(spark, f"{root}/checkpoint/position_sales/commits") if n.isdigit()]
+    done = _compacted_through(spark, root)
+    if not commits or (done is not None and max(commits) <= done):
+        return done
+    last = max(commits)
+    _latest(_position_rows(spark, root, through=last)).write.mode("overwrite").parquet(
+        f"{root}/position_sales_compacted/through={last}"
     )
+    inc.mark_done(spark, f"{root}/position_sales_compacted/done/{last}")
+    return last
 
 
 # -- store-day totals closed after a grace period -------------------------------------------------

@@ -53,6 +53,7 @@ def test_position_sales_restart_counts_each_line_once(spark, tmp_path):
     _write_file(feed, "f1", first)
     _write_file(feed, "f2", second)
     tf.run_position_sales(tf.read_till_feed(spark, str(feed), 1), root).awaitTermination()
+    assert tf.compact_position_sales(spark, root) is not None
     third = [_line("A_1", 1, 4, D0, _at(D0 + timedelta(2), 8)), _line("B_1", 1, 5, D0, _at(D0 + timedelta(2), 9))]
     _write_file(feed, "f3", third)
     tf.run_position_sales(tf.read_till_feed(spark, str(feed), 1), root).awaitTermination()
