@@ -202,3 +202,30 @@ def inventory_turnover(daily: DataFrame, day_sales: DataFrame, period: Period) -
         "avg_stock",
         safe_divide(F.coalesce(F.col("units_sold"), F.lit(0)), F.col("avg_stock")).alias("turnover"),
     )
+
+
+def days_since_last_receipt(closing: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per counted position at its closing date: the last receipt on or before it and the days since.
+
+    Receipts after the closing date do not count. A position never received
+    has NULL for both. Columns: inventory_id, store, end_date, onhand,
+    last_receipt_date, days_since_last_receipt.
+    """
+    counted = closing.select("inventory_id", "store", "end_date", "onhand")
+    # One row per position and receiving day, so a position with many lines joins at most one row per day.
+    receipts = purchases.where(F.col("receiving_date").isNotNull()).select("inventory_id", "receiving_date").distinct()
+    last = (
+        counted.select("inventory_id", "end_date")
+        .join(receipts, "inventory_id")
+        .where(F.col("receiving_date") <= F.col("end_date"))
+        .groupBy("inventory_id", "end_date")
+        .agg(F.max("receiving_date").alias("last_receipt_date"))
+    )
+    return counted.join(last, ["inventory_id", "end_date"], "left").select(
+        "inventory_id",
+        "store",
+        "end_date",
+        "onhand",
+        "last_receipt_date",
+        F.datediff("end_date", "last_receipt_date").alias("days_since_last_receipt"),
+    )

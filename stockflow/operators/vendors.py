@@ -76,3 +76,23 @@ def lead_time_quantiles(purchases: DataFrame, accuracy: int = 10_000) -> DataFra
             F.col("_q")[2].cast("int").alias("p95"),
         )
     )
+
+
+def vendor_lead_time_trend(purchases: DataFrame) -> DataFrame:
+    """Per vendor number and calendar month of ordering: received lines, mean lead time and its spread.
+
+    Distinct received lines only. The spread is the population standard
+    deviation, from exact integer moments, so months compare on one scale.
+    """
+    lines = lead_times(purchases.dropDuplicates()).withColumn("month", F.trunc("po_date", "month"))
+    lt = F.col("lead_time").cast("long")
+    m = lines.groupBy("vendor_number", "month").agg(
+        F.count("lead_time").alias("_n"), F.sum(lt).alias("_s1"), F.sum(lt * lt).alias("_s2")
+    )
+    return m.select(
+        "vendor_number",
+        "month",
+        F.col("_n").alias("received_lines"),
+        exact_ratio(F.col("_s1"), F.col("_n")).alias("avg_lead_time"),
+        F.sqrt(moment_variance(F.col("_n"), F.col("_s1"), F.col("_s2"))).alias("lead_time_stddev"),
+    )

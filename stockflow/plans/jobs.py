@@ -527,6 +527,18 @@ def ingest_stock_snapshots(spark: SparkSession, folder: str, fmt: str = "parquet
     return pair
 
 
+def vendor_lead_time_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean lead time and its spread per vendor and month of ordering."""
+    t = load_tables(spark, folder, (ORDERS,))
+    return ven.vendor_lead_time_trend(t.purchases)
+
+
+def days_since_last_receipt(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from each position's last receipt to its closing count, with the units counted."""
+    t = load_tables(spark, folder, (CLOSING, ORDERS))
+    return snap.days_since_last_receipt(t.closing, t.purchases)
+
+
 def demand_forecast(
     spark: SparkSession,
     folder: str,
