@@ -14,8 +14,9 @@ A :class:`MergedTable` lives in one folder:
 A run lists the batches later than the last applied one, oldest first,
 and merges them in runs of at most ``batches_per_merge``. A stop at any
 point leaves either the recorded state or a partial write that the next
-run redoes from the recorded batch; a batch at or before the recorded one
-is skipped, so replaying it changes nothing. The list of batch days is the
+run redoes from the recorded batch. Of a batch at or before the recorded one,
+tables of sums (``measures``) merge only what it gained since, so replaying it
+changes nothing; other tables skip it. The list of batch days is the
 only thing brought to the driver, and it grows with calendar days, not
 with data.
 """
@@ -34,6 +35,8 @@ from stockflow.functions.dates import utc_day
 BATCH = "batch"
 # Folder-name column of a month-partitioned table version.
 MONTH_PART = "month_part"
+# Entry of a progress marker that counts the corrections merged so far.
+CORRECTIONS = "corrections"
 
 
 def _tag(batch) -> str:
@@ -76,6 +79,7 @@ class MergedTable:
         initial: DataFrame | None = None,
         month_of: str | None = None,
         running: bool = False,
+        measures: Sequence[str] = (),
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -83,23 +87,39 @@ class MergedTable:
         self.initial = initial
         self.month_of = month_of
         self.running = running
+        self.measures = tuple(measures)
 
     # -- state on disk ----------------------------------------------------
     def _path(self, part: str) -> str:
         return f"{self.root}/{part}"
 
+    def applied(self) -> list:
+        """The last batch of every merge that has committed, in order."""
+        return sorted(_parse_tag(name) for name in list_names(self.spark, self._path("progress")))
+
     def applied_through(self):
         """The last batch whose merge has committed, or None before the first."""
-        marks = [_parse_tag(name) for name in list_names(self.spark, self._path("progress"))]
-        return max(marks) if marks else None
+        return max(self.applied(), default=None)
+
+    def version_at(self, batch) -> DataFrame | None:
+        """The table after the merges up to ``batch``."""
+        return self._version(max((m for m in self.applied() if m <= batch), default=None))
 
     def current(self) -> DataFrame | None:
         """The table after the last applied batch (the initial table before any)."""
         return self._version(self.applied_through())
 
-    def _months(self, through) -> dict[str, str]:
+    def _manifest(self, through) -> dict:
         return json.loads(read_text(self.spark, self._path(f"progress/{_tag(through)}")) or "{}")
 
+    def _months(self, through) -> dict[str, str]:
+        return {m: path for m, path in self._manifest(through).items() if m != CORRECTIONS}
+
+    def _mark(self, through, last, months: dict[str, str], correction: int = 0) -> None:
+        """Record the month folders after a merge, and how many corrections they hold."""
+        held = 0 if through is None else self._manifest(through).get(CORRECTIONS, 0)
+        mark_done(self.spark, self._path(f"progress/{_tag(last)}"), json.dumps({**months, CORRECTIONS: held + correction}))
+
     def _version(self, through) -> DataFrame | None:
         if through is None:
             return self.initial_state()
@@ -124,6 +144,8 @@ class MergedTable:
         recorded batch.
         """
         done = self.applied_through()
+        if done is not None and self.measures:
+            self._correct(changes, done)
         todo = changes if done is None else changes.where(F.col(BATCH) > F.lit(done))
         key = [c for c in todo.columns if c != BATCH][:1]
         arrivals = self._path(f"arrivals/after={_tag(done) if done is not None else 'start'}")
@@ -137,6 +159,35 @@ class MergedTable:
             through = run[-1]
         return self._version(through)
 
+    def _correct(self, changes: DataFrame, done) -> None:
+        """Merge what batches up to ``done`` hold now beyond what was merged of them.
+
+        A day's batch may grow after it was merged, as more lines of the day
+        arrive. The rows merged so far are those of each ``arrivals`` folder up
+        to the start of the next, plus earlier corrections.
+        """
+        keys = [c for c in changes.columns if c not in self.measures]
+        starts = sorted(
+            (_parse_tag(n.removeprefix("after=")) for n in list_names(self.spark, self._path("arrivals")) if n != "after=start")
+        )
+        merged = []
+        for begin, end in zip([None, *starts], [*starts, done]):
+            if begin is None or begin < end:
+                rows = self.spark.read.parquet(self._path(f"arrivals/after={'start' if begin is None else _tag(begin)}"))
+                merged.append(rows.where(F.col(BATCH) <= F.lit(end)))
+        number = self._manifest(done).get(CORRECTIONS, 0)
+        merged += [self.spark.read.parquet(self._path(f"{CORRECTIONS}/{n}")) for n in range(number)]
+        missing = changes.where(F.col(BATCH) <= F.lit(done)).select(*keys, *self.measures)
+        for rows in merged:
+            missing = missing.unionByName(rows.select(*keys, *((-F.col(m)).alias(m) for m in self.measures)))
+        missing = missing.groupBy(*keys).agg(*(F.sum(m).alias(m) for m in self.measures))
+        missing = missing.where(F.greatest(F.lit(0.0), *(F.abs(F.col(m)).cast("double") for m in self.measures)) > 1e-6)
+        path = self._path(f"{CORRECTIONS}/{number}")
+        missing.write.mode("overwrite").parquet(path)
+        rows = self.spark.read.parquet(path)
+        if not rows.isEmpty():
+            self._merge_months(rows.drop(BATCH), done, done, suffix=f"-corrected-{number}")
+
     def _merge_run(self, written: DataFrame, run: list, through) -> None:
         first, last = run[0], run[-1]
         batch = written.where(F.col(BATCH).between(F.lit(first), F.lit(last))).drop(BATCH)
@@ -147,7 +198,7 @@ class MergedTable:
             return
         self._merge_months(batch, through, last)
 
-    def _merge_months(self, batch: DataFrame, through, last) -> None:
+    def _merge_months(self, batch: DataFrame, through, last, suffix: str = "") -> None:
         month = F.trunc(F.col(self.month_of), "month")
         if through is None:
             kept: dict[str, str] = {}
@@ -156,7 +207,7 @@ class MergedTable:
             months = self._months(through)
             touched = sorted(r[0].isoformat() for r in batch.select(month.alias("m")).distinct().collect())
             if not touched:
-                mark_done(self.spark, self._path(f"progress/{_tag(last)}"), json.dumps(months))
+                self._mark(through, last, months)
                 return
             if self.running:
                 redo = {m for m in months if m >= touched[0]} | set(touched)
@@ -169,11 +220,11 @@ class MergedTable:
                 merged = self._fold_after_carry(previous, batch, kept, touched[0])
             else:
                 merged = self.fold(previous, batch)
-        out = self._path(f"versions/through={_tag(last)}")
+        out = self._path(f"versions/through={_tag(last)}{suffix}")
         merged.withColumn(MONTH_PART, month).write.mode("overwrite").partitionBy(MONTH_PART).parquet(out)
         prefix = f"{MONTH_PART}="
         new = {n[len(prefix) :]: f"{out}/{n}" for n in list_names(self.spark, out) if n.startswith(prefix)}
-        mark_done(self.spark, self._path(f"progress/{_tag(last)}"), json.dumps({**kept, **new}))
+        self._mark(through, last, {**kept, **new}, correction=int(bool(suffix)))
 
     def _fold_after_carry(self, previous: DataFrame | None, batch: DataFrame, kept: dict[str, str], start: str) -> DataFrame:
         """Fold the rewritten months, starting each key from its balance before them."""
@@ -255,7 +306,7 @@ def sales_batches(sales: DataFrame) -> DataFrame:
 
 def daily_sales_table(spark: SparkSession, root: str) -> MergedTable:
     """The position-by-day sales table kept at ``root``."""
-    return MergedTable(spark, root, additive_fold(SALES_KEYS, SALES_MEASURES), month_of="sales_date")
+    return MergedTable(spark, root, additive_fold(SALES_KEYS, SALES_MEASURES), month_of="sales_date", measures=SALES_MEASURES)
 
 
 LEDGER_KEYS = ("inventory_id", "date")
@@ -304,7 +355,7 @@ def ledger_table(spark: SparkSession, root: str, opening: DataFrame) -> MergedTa
     start = opening.select(
         "inventory_id", F.col("start_date").alias("date"), F.col("onhand").cast("long").alias("quantity")
     )
-    return MergedTable(spark, root, ledger_fold, initial=start, month_of="date", running=True)
+    return MergedTable(spark, root, ledger_fold, initial=start, month_of="date", running=True, measures=("quantity",))
 
 
 # -- order lines from successive extracts ------------------------------------------------------

@@ -2,42 +2,38 @@
 
 The feed is any streaming DataFrame with the ``store_sales`` columns (a
 file source over uploaded till files, a Kafka topic parsed to those
-columns, ...), arriving in ``recorded_at`` order. Each job writes its
-results under one folder ``root``:
-
-* ``checkpoint/...``: Spark's offsets, commits and operator state. A
-  stopped job started again with the same root resumes from there.
+columns, ...), in any order. Each job writes its results under one folder
+``root``:
+
+* ``checkpoint/...``: Spark's offsets and commits. A stopped job started
+  again with the same root resumes from there.
+* ``..._lines/batch_id=<n>``: the distinct lines each micro-batch brought,
+  by the day they were recorded. Exact copies of a line share that day, so a
+  copy is recognised however late it comes, by reading only the days that a
+  micro-batch touches.
 * the job's output tables, written so that a micro-batch Spark replays
   after a failure overwrites its own files instead of adding to them.
 
-Exact copies of a line share ``recorded_at``, so they arrive together; a
-watermark on ``recorded_at`` bounds the state kept to recognise them.
-
 ``run_*`` starts a query and returns it; ``*_result`` reads the job's
 current answer as a batch DataFrame.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import date, datetime, timezone
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from stockflow.functions.dates import MICROS_PER_DAY
+from stockflow.functions.dates import MICROS_PER_DAY, utc_day
 from stockflow.plans import incremental as inc
 from stockflow.sources.tables import SCHEMAS
 
 SALES = "store_sales"
 BATCH_ID = "batch_id"
-
-# How far out of recorded_at order lines may arrive and still be recognised as copies.
-DEFAULT_DISORDER = "1 hour"
+LINE, RECORDED_DAY = "line_hash", "recorded_day"
+LINE_LOG = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in SCHEMAS[SALES])}, {LINE} long, {BATCH_ID} long, {RECORDED_DAY} date"
 
 # A store-day closes this many days after it ends.
 GRACE_DAYS = 7
@@ -55,54 +51,59 @@ def read_till_feed(spark: SparkSession, path: str, files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def distinct_lines(feed: DataFrame, disorder: str = DEFAULT_DISORDER) -> DataFrame:
-    """The feed with exact copies of a line removed."""
-    return feed.withWatermark("recorded_at", disorder).dropDuplicatesWithinWatermark()
+def _log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All micro-batches' rows of a table kept in ``batch_id`` folders; empty before the first."""
+    return spark.read.schema(schema).parquet(path) if inc.list_names(spark, path) else spark.createDataFrame([], schema)
+
+
+def new_lines(batch: DataFrame, batch_id: int, log: str) -> DataFrame:
+    """The distinct lines of a micro-batch that no earlier one brought, written to ``log``."""
+    spark = batch.sparkSession
+    lines = batch.dropDuplicates().withColumn(LINE, F.xxhash64(*batch.columns)).withColumn(RECORDED_DAY, utc_day(F.col("recorded_at")))
+    days = [r[0] for r in batch.select(utc_day(F.col("recorded_at"))).distinct().collect()]
+    earlier = _log(spark, log, LINE_LOG).where((F.col(BATCH_ID) < batch_id) & F.col(RECORDED_DAY).isin(days))
+    fresh = lines.join(earlier.select(RECORDED_DAY, LINE), [RECORDED_DAY, LINE], "left_anti")
+    fresh.write.mode("overwrite").partitionBy(RECORDED_DAY).parquet(f"{log}/{BATCH_ID}={batch_id}")
+    return _log(spark, log, LINE_LOG).where(F.col(BATCH_ID) == batch_id).select(*batch.columns)
 
 
-def _start(writer, root: str, name: str, available_now: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", f"{root}/checkpoint/{name}")
+def _write(rows: DataFrame, path: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{path}/{BATCH_ID}={batch_id}")
+
+
+def _start(feed: DataFrame, each: Callable[[DataFrame, int], None], root: str, name: str, available_now: bool) -> StreamingQuery:
+    writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", f"{root}/checkpoint/{name}")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 # -- running totals per position and day ------------------------------------------------------
-def position_sales_updates(feed: DataFrame, disorder: str = DEFAULT_DISORDER) -> DataFrame:
-    """Running units and revenue per (inventory_id, sales_date); no line is too late."""
-    return (
-        distinct_lines(feed, disorder)
-        .groupBy("inventory_id", "sales_date")
-        .agg(
-            F.sum(F.col("sales_quantity").cast("long")).alias("units"),
-            F.sum("sales_total").alias("revenue"),
-        )
-    )
-
+POSITION_DAYS = "inventory_id string, sales_date date, units long, revenue double"
 
-def _write_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_ID}={batch_id}")
 
-    return write
+def run_position_sales(feed: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Keep running position-day totals; each micro-batch writes what it adds to them."""
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        lines = new_lines(batch, batch_id, f"{root}/position_sales_lines")
+        sums = lines.groupBy("inventory_id", "sales_date").agg(
+            F.sum(F.col("sales_quantity").cast("long")).alias("units"), F.sum("sales_total").alias("revenue")
+        )
+        _write(sums, f"{root}/position_sales_updates", batch_id)
 
-def run_position_sales(feed: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    """Keep running position-day totals; each micro-batch writes the totals it changed."""
-    writer = (
-        position_sales_updates(feed)
-        .writeStream.outputMode("update")
-        .foreachBatch(_write_batch(f"{root}/position_sales_updates"))
-    )
-    return _start(writer, root, "position_sales", available_now)
+    return _start(feed, add, root, "position_sales", available_now)
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct("units", "revenue"), BATCH_ID)
-    return (
-        rows.groupBy("inventory_id", "sales_date")
-        .agg(latest.alias("t"), F.max(BATCH_ID).alias(BATCH_ID))
-        .select("inventory_id", "sales_date", "t.units", "t.revenue", BATCH_ID)
-    )
+def _position_totals(spark: SparkSession, root: str, through: int | None = None) -> DataFrame:
+    """The compacted totals plus the updates after them (up to ``through`` when given)."""
+    done = _compacted_through(spark, root)
+    rows = _log(spark, f"{root}/position_sales_updates", f"{POSITION_DAYS}, {BATCH_ID} long")
+    if through is not None:
+        rows = rows.where(F.col(BATCH_ID) <= through)
+    if done is not None:
+        compacted = spark.read.schema(POSITION_DAYS).parquet(f"{root}/position_sales_compacted/through={done}")
+        rows = rows.where(F.col(BATCH_ID) > done).drop(BATCH_ID).unionByName(compacted)
+    return rows.groupBy("inventory_id", "sales_date").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
 
 
 def _compacted_through(spark: SparkSession, root: str) -> int | None:
@@ -110,27 +111,9 @@ def _compacted_through(spark: SparkSession, root: str) -> int | None:
     return max(marks) if marks else None
 
 
-def _position_rows(spark: SparkSession, root: str, through: int | None = None) -> DataFrame:
-    """Compacted totals plus the update folders after them (up to ``through`` when given)."""
-    done = _compacted_through(spark, root)
-    prefix = f"{BATCH_ID}="
-    ids = [int(n[len(prefix) :]) for n in inc.list_names(spark, f"{root}/position_sales_updates") if n.startswith(prefix)]
-    wanted = [i for i in ids if (done is None or i > done) and (through is None or i <= through)]
-    parts = [spark.read.parquet(f"{root}/position_sales_updates/{prefix}{i}").withColumn(BATCH_ID, F.lit(i).cast("long"))
-             for i in sorted(wanted)]
-    if done is not None:
-        parts.insert(0, spark.read.parquet(f"{root}/position_sales_compacted/through={done}"))
-    if not parts:
-        return spark.createDataFrame([], f"inventory_id string, sales_date date, units bigint, revenue double, {BATCH_ID} long")
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return rows
-
-
 def position_sales_result(spark: SparkSession, root: str) -> DataFrame:
-    """The latest total of every position-day written so far."""
-    return _latest(_position_rows(spark, root)).drop(BATCH_ID)
+    """The total of every position-day written so far."""
+    return _position_totals(spark, root)
 
 
 def compact_position_sales(spark: SparkSession, root: str) -> int | None:
@@ -146,7 +129,7 @@ def compact_position_sales(spark: SparkSession, root: str) -> int | None:
     if not commits or (done is not None and max(commits) <= done):
         return done
     last = max(commits)
-    _latest(_position_rows(spark, root, through=last)).write.mode("overwrite").parquet(
+    _position_totals(spark, root, through=last).write.mode("overwrite").parquet(
         f"{root}/position_sales_compacted/through={last}"
     )
     inc.mark_done(spark, f"{root}/position_sales_compacted/done/{last}")
@@ -154,84 +137,58 @@ def compact_position_sales(spark: SparkSession, root: str) -> int | None:
 
 
 # -- store-day totals closed after a grace period -------------------------------------------------
-def close_deadline(sales_date) -> F.Column:
+def close_deadline(sales_date: Column) -> Column:
     """00:00 UTC of sales_date + 1 + GRACE_DAYS: lines recorded from then on are too late."""
     micros = (F.unix_date(sales_date).cast("long") + F.lit(GRACE_DAYS + 1)) * F.lit(MICROS_PER_DAY)
     return F.timestamp_micros(micros)
 
 
-def on_time(line_sales_date="sales_date", recorded_at="recorded_at") -> F.Column:
+def on_time(line_sales_date="sales_date", recorded_at="recorded_at") -> Column:
     return F.col(recorded_at) < close_deadline(F.col(line_sales_date))
 
 
-STORE_DAY_STATE = T.StructType(
-    [T.StructField("lines", T.LongType()), T.StructField("units", T.LongType()), T.StructField("revenue", T.DoubleType())]
-)
-STORE_DAY = T.StructType(
-    [
-        T.StructField("store", T.IntegerType()),
-        T.StructField("sales_date", T.DateType()),
-        T.StructField("lines", T.LongType()),
-        T.StructField("units", T.LongType()),
-        T.StructField("revenue", T.DoubleType()),
-    ]
-)
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc).date()
-
-
-def _deadline_ms(day: date) -> int:
-    return ((day - _EPOCH).days + GRACE_DAYS + 1) * 86_400_000
-
-
-def _close_store_days(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a store-day's new lines to its totals; emit them once its deadline has passed."""
-    store, day = key
-    if state.hasTimedOut:
-        lines, units, revenue = state.get
-        state.remove()
-        yield pd.DataFrame(
-            {"store": [store], "sales_date": [day], "lines": [lines], "units": [units], "revenue": [revenue]}
-        )
-        return
-    lines, units, revenue = state.get if state.exists else (0, 0, 0.0)
-    for frame in frames:
-        lines += len(frame)
-        units += int(frame["sales_quantity"].sum())
-        revenue += float(frame["sales_total"].sum())
-    state.update((lines, units, revenue))
-    state.setTimeoutTimestamp(_deadline_ms(day))
-
-
-def closed_store_days(feed: DataFrame, disorder: str = DEFAULT_DISORDER) -> DataFrame:
-    """Store-day totals of on-time lines, each emitted once when the day closes."""
-    lines = distinct_lines(feed, disorder).where(on_time())
-    return (
-        lines.select(
-            "store", "sales_date", F.col("sales_quantity").cast("long").alias("sales_quantity"), "sales_total", "recorded_at"
+STORE_DAYS = f"store int, sales_date date, lines long, units long, revenue double, {BATCH_ID} long"
+
+
+def _sum_store_days(updates: DataFrame) -> DataFrame:
+    return updates.groupBy("store", "sales_date").agg(*(F.sum(c).alias(c) for c in ("lines", "units", "revenue")))
+
+
+def run_daily_store_sales(feed: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Total on-time lines per store-day, emit each day as it closes, and set too-late lines aside.
+
+    The newest ``recorded_at`` seen is the clock: a day closes when the clock
+    passes its deadline. An on-time line that comes after that still counts;
+    its store-day is emitted again with the new total.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark, log = batch.sparkSession, f"{root}/store_day_lines"
+        lines = new_lines(batch, batch_id, log)
+        _write(lines.where(~on_time()), f"{root}/late_lines", batch_id)
+        sums = lines.where(on_time()).groupBy("store", "sales_date").agg(
+            F.count("*").alias("lines"), F.sum(F.col("sales_quantity").cast("long")).alias("units"), F.sum("sales_total").alias("revenue")
         )
-        .groupBy("store", "sales_date")
-        .applyInPandasWithState(
-            _close_store_days, STORE_DAY, STORE_DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        _write(sums, f"{root}/store_day_updates", batch_id)
+
+        seen = _log(spark, log, LINE_LOG).where(F.col(BATCH_ID) <= batch_id)
+        before, now = seen.agg(F.max(F.when(F.col(BATCH_ID) < batch_id, F.col("recorded_at"))), F.max("recorded_at")).first()
+        deadline = close_deadline(F.col("sales_date"))
+        updates = _log(spark, f"{root}/store_day_updates", STORE_DAYS).where((F.col(BATCH_ID) <= batch_id) & (deadline <= F.lit(now)))
+        touched = updates.where(F.col(BATCH_ID) == batch_id).select("store", "sales_date", F.lit(True).alias("touched"))
+        closing = updates.join(touched, ["store", "sales_date"], "left").where(
+            F.col("touched") | F.lit(before is None) | (deadline > F.lit(before))
         )
-    )
+        _write(_sum_store_days(closing), f"{root}/store_days", batch_id)
 
+    return _start(feed, add, root, "daily_store_sales", available_now)
 
-def run_daily_store_sales(feed: DataFrame, root: str, available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the store-day totals and the too-late line table; returns both queries."""
-    days = (
-        closed_store_days(feed)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{root}/store_days")
-    )
-    late = (
-        distinct_lines(feed)
-        .where(~on_time())
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{root}/late_lines")
-    )
-    return _start(days, root, "store_days", available_now), _start(late, root, "late_lines", available_now)
+
+def closed_store_days(spark: SparkSession, root: str) -> DataFrame:
+    """The newest total emitted for each closed store-day."""
+    newest = F.max_by(F.struct("lines", "units", "revenue"), BATCH_ID).alias("t")
+    days = _log(spark, f"{root}/store_days", STORE_DAYS).groupBy("store", "sales_date").agg(newest)
+    return days.select("store", "sales_date", "t.*")
 
 
 def late_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -239,30 +196,9 @@ def late_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[SALES]).parquet(f"{root}/late_lines")
 
 
-def daily_store_sales_result(spark: SparkSession, root: str, feed_path: str) -> DataFrame:
-    """Closed store-days, plus the days still open when the feed ended, totalled from the feed.
-
-    Every day that can still be open has a deadline at or after the latest
-    deadline among closed days, so only that tail of the feed is read, and
-    days already closed are left out of it.
-    """
-    closed = spark.read.schema(STORE_DAY).parquet(f"{root}/store_days")
-    latest_closed = closed.agg(F.max("sales_date")).first()[0]
-    tail = spark.read.schema(SCHEMAS[SALES]).parquet(feed_path)
-    if latest_closed is not None:
-        tail = tail.where(F.col("sales_date") >= F.lit(latest_closed))
-    still_open = (
-        tail.dropDuplicates()
-        .where(on_time())
-        .groupBy("store", "sales_date")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum(F.col("sales_quantity").cast("long")).alias("units"),
-            F.sum("sales_total").alias("revenue"),
-        )
-        .join(closed.select("store", "sales_date"), ["store", "sales_date"], "left_anti")
-    )
-    return closed.unionByName(still_open)
+def daily_store_sales_result(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of all store-days with an on-time line, closed or still open."""
+    return _sum_store_days(_log(spark, f"{root}/store_day_updates", STORE_DAYS))
 
 
 # -- stockout alerts ----------------------------------------------------------------------------
@@ -288,10 +224,10 @@ def run_stockout_alerts(
     """Keep the every-line ledger current as sales stream in and log alerts raised and cleared.
 
     Opening stock and receipts are fixed; each micro-batch of distinct sales
-    lines is merged into the ledger table as one batch (skipped when Spark
-    replays an already merged batch). For the positions it touched, the
-    zero-stock days before and after are compared and written to
-    ``alert_log/batch_id=<n>`` with ``raised`` true or false.
+    lines is merged into the ledger table as one batch. For the positions it
+    touched, the zero-stock days before and after are compared and written to
+    ``alert_log/batch_id=<n>`` with ``raised`` true or false. When Spark
+    replays a batch that was merged already, only its alerts are written again.
     """
     spark = feed.sparkSession
     table = inc.MergedTable(
@@ -300,7 +236,7 @@ def run_stockout_alerts(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changes = (
-            batch.select(
+            new_lines(batch, batch_id, f"{root}/alert_lines").select(
                 F.lit(batch_id).cast("long").alias(inc.BATCH),
                 "inventory_id",
                 F.col("sales_date").alias("date"),
@@ -309,20 +245,17 @@ def run_stockout_alerts(
             .groupBy(inc.BATCH, *inc.LEDGER_KEYS)
             .agg(F.sum("quantity").alias("quantity"))
         )
-        through = table.applied_through()
-        if through is not None and batch_id <= through:
-            return
-        before = table.current()
-        after = table.apply(changes, batches_per_merge=1)
+        if batch_id not in table.applied():
+            table.apply(changes, batches_per_merge=1)
+        before, after = (table.version_at(n) for n in (batch_id - 1, batch_id))
         touched = changes.select("inventory_id").distinct()
         now = _zero_days(after).join(touched, "inventory_id", "left_semi")
-        was = _zero_days(before).join(touched, "inventory_id", "left_semi") if before is not None else now.limit(0)
+        was = _zero_days(before).join(touched, "inventory_id", "left_semi")
         raised = now.join(was, list(inc.LEDGER_KEYS), "left_anti").withColumn("raised", F.lit(True))
         cleared = was.join(now, list(inc.LEDGER_KEYS), "left_anti").withColumn("raised", F.lit(False))
         raised.unionByName(cleared).write.mode("overwrite").parquet(f"{root}/alert_log/{BATCH_ID}={batch_id}")
 
-    writer = distinct_lines(feed).writeStream.outputMode("append").foreachBatch(merge)
-    return _start(writer, root, "stockout_alerts", available_now)
+    return _start(feed, merge, root, "stockout_alerts", available_now)
 
 
 def stockout_alerts_result(spark: SparkSession, root: str, opening: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -160,3 +160,21 @@ def test_month_folders_rewrite_only_changed_and_later_months(spark, tmp_path):
     assert manifests[3]["2025-03-01"] != manifests[2]["2025-03-01"]
     # The late February lines rewrote February and March, not January.
     assert manifests[2]["2025-01-01"] == manifests[1]["2025-01-01"]
+
+
+def test_lines_that_join_a_merged_day_are_added(spark, tmp_path):
+    """A second run on the same day, and a third on a later one, merge only the new lines."""
+    opening, orders, _ = _small_tables(spark)
+    root, day = str(tmp_path / "ledger"), D(2025, 3, 7)
+    lines = [
+        ("A_1", 1, 2.0, day, datetime(2025, 3, 7, 9)),
+        ("A_1", 2, 4.0, day, datetime(2025, 3, 7, 18)),
+        ("A_1", 1, 2.0, D(2025, 3, 4), datetime(2025, 3, 7, 19)),
+        ("B_1", 1, 2.0, day, datetime(2025, 3, 9, 8)),
+    ]
+    for n in (1, 2, 3, 4, 4):
+        sales = _sales(spark, lines[:n])
+        result = inc.ledger_table(spark, root, opening).apply(inc.ledger_batches(orders, sales))
+        assert not diff_rows(_rows(result), _rows(led.stock_ledger(opening, orders, sales, dedupe=False)))
+        totals = inc.daily_sales_table(spark, str(tmp_path / "sales")).apply(inc.sales_batches(sales))
+        assert sum(r["lines"] for r in totals.collect()) == n

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from stockflow.streaming import till_feed as tf
 
@@ -67,13 +68,12 @@ def test_store_days_close_after_grace_and_late_lines_are_set_aside(spark, tmp_pa
     _write_file(feed, "f1", [_line("A_1", 1, 2, D0, _at(D0, 10)), _line("A_1", 2, 1, D0, _at(D0, 12))])
     _write_file(feed, "f2", [_line("A_1", 1, 3, D0, deadline - timedelta(microseconds=1))])
     _write_file(feed, "f3", [_line("A_1", 1, 7, D0, deadline), _line("A_1", 1, 1, date(2025, 3, 20), _at(date(2025, 3, 20), 9))])
-    for query in tf.run_daily_store_sales(tf.read_till_feed(spark, str(feed), 1), root):
-        query.awaitTermination()
-    closed = {(r["store"], r["sales_date"]): tuple(r)[2:] for r in spark.read.parquet(f"{root}/store_days").collect()}
+    tf.run_daily_store_sales(tf.read_till_feed(spark, str(feed), 1), root).awaitTermination()
+    closed = {(r["store"], r["sales_date"]): tuple(r)[2:] for r in tf.closed_store_days(spark, root).collect()}
     assert closed == {(1, D0): (2, 5, 10.0), (2, D0): (1, 1, 2.0)}
     late = [(r["store"], r["sales_quantity"]) for r in tf.late_lines(spark, root).collect()]
     assert late == [(1, 7)]
-    result = {(r[0], r[1]): tuple(r)[2:] for r in tf.daily_store_sales_result(spark, root, str(feed)).collect()}
+    result = {(r[0], r[1]): tuple(r)[2:] for r in tf.daily_store_sales_result(spark, root).collect()}
     assert result == {**closed, (1, date(2025, 3, 20)): (1, 1, 2.0)}
 
 
@@ -95,3 +95,42 @@ def test_stockout_alert_cleared_by_late_line(spark, tmp_path):
     assert tf.stockout_alerts_result(spark, root, opening, purchases).count() == 0
     log = sorted((r["batch_id"], r["raised"]) for r in spark.read.parquet(f"{root}/alert_log").collect())
     assert [raised for _, raised in log] == [True, False]
+
+
+def test_lines_far_out_of_order_count_in_every_stream(spark, tmp_path):
+    """A line that comes long after later ones, and a copy of it, count exactly once."""
+    feed = tmp_path / "feed"
+    late = _line("A_1", 1, 4, D0, _at(D0, 10))
+    _write_file(feed, "f1", [_line("A_1", 1, 1, D0, _at(D0 + timedelta(20), 12)), _line("A_1", 1, 1, D0, _at(D0, 20))])
+    _write_file(feed, "f2", [late])
+    _write_file(feed, "f3", [late, late])
+    opening = spark.createDataFrame([("A_1", D0, 6)], "inventory_id string, start_date date, onhand int")
+    purchases = spark.createDataFrame([], "inventory_id string, receiving_date date, quantity int, po_date date")
+    lines = tf.read_till_feed(spark, str(feed), 1)
+    roots = [str(tmp_path / name) for name in "abc"]
+    tf.run_position_sales(lines, roots[0]).awaitTermination()
+    tf.run_daily_store_sales(lines, roots[1]).awaitTermination()
+    tf.run_stockout_alerts(lines, opening, purchases, roots[2]).awaitTermination()
+    assert [tuple(r) for r in tf.position_sales_result(spark, roots[0]).collect()] == [("A_1", D0, 6, 12.0)]
+    assert [tuple(r) for r in tf.closed_store_days(spark, roots[1]).collect()] == [(1, D0, 2, 5, 10.0)]
+    assert tf.late_lines(spark, roots[1]).count() == 1
+    assert [tuple(r) for r in tf.stockout_alerts_result(spark, roots[2], opening, purchases).collect()] == [("A_1", D0)]
+
+
+def test_alerts_are_complete_after_a_stop_before_the_log(spark, tmp_path, monkeypatch):
+    feed, root = tmp_path / "feed", str(tmp_path / "job")
+    _write_file(feed, "f1", [_line("A_1", 1, 5, D0, _at(D0, 18))])
+    opening = spark.createDataFrame([("A_1", D0, 5)], "inventory_id string, start_date date, onhand int")
+    purchases = spark.createDataFrame([], "inventory_id string, receiving_date date, quantity int, po_date date")
+
+    def run():
+        tf.run_stockout_alerts(tf.read_till_feed(spark, str(feed), 1), opening, purchases, root).awaitTermination()
+
+    with monkeypatch.context() as stopped, pytest.raises(Exception, match="stopped here"):
+        def stop(ledger):
+            raise RuntimeError("stopped here")
+
+        stopped.setattr(tf, "_zero_days", stop)
+        run()
+    run()
+    assert [tuple(r)[:3] for r in spark.read.parquet(f"{root}/alert_log").collect()] == [("A_1", D0, True)]
