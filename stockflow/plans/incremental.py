@@ -382,8 +382,7 @@ def numbered_order_lines(extract: DataFrame) -> DataFrame:
 
     Exact repeats count once. Distinct lines that share the placed columns
     (split deliveries) are told apart by ``line_seq``, counted in order of
-    their dates with unknown dates last, so a line keeps its number as its
-    dates become known.
+    their dates with unknown dates last.
     """
     order = [F.col(c).asc_nulls_last() for c in ORDER_LINE_DATES]
     seq = Window.partitionBy(*ORDER_LINE_KEY).orderBy(*order)
@@ -393,24 +392,18 @@ def numbered_order_lines(extract: DataFrame) -> DataFrame:
 
 
 def order_line_fold(previous: DataFrame | None, extract: DataFrame) -> DataFrame:
-    """Upsert an extract into the order-line table: new lines are added, known dates kept.
+    """Take over every order line that the extract holds; keep those it lacks.
 
-    A date known in the newer extract replaces the stored one; a date the
-    newer extract leaves empty keeps the stored value. Lines missing from
-    the newer extract stay as they were.
+    Lines that share all placed columns are replaced together, so each keeps
+    its own dates.
     """
     newer = numbered_order_lines(extract)
     if previous is None:
         return newer
-    keys = [*ORDER_LINE_KEY, LINE_SEQ]
-    new, old = newer.alias("new"), previous.alias("old")
+    placed = newer.select(*ORDER_LINE_KEY).distinct()
     # vendor_name can be NULL, so keys match null-safely.
-    match = [F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in keys]
-    joined = new.join(old, match, "full_outer")
-    return joined.select(
-        *[F.coalesce(F.col(f"new.{k}"), F.col(f"old.{k}")).alias(k) for k in keys],
-        *[F.coalesce(F.col(f"new.{c}"), F.col(f"old.{c}")).alias(c) for c in ORDER_LINE_DATES],
-    )
+    match = [previous[k].eqNullSafe(placed[k]) for k in ORDER_LINE_KEY]
+    return newer.unionByName(previous.join(placed, match, "left_anti"))
 
 
 def order_line_table(spark: SparkSession, root: str) -> MergedTable:

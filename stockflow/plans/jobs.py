@@ -555,14 +555,15 @@ def incremental_ledger_merge(spark: SparkSession, folder: str, root: str | None
     """Every-line stock ledger kept current by merging one batch per recorded day.
 
     Sales lines join the batch of the UTC day they were recorded, receipts
-    the batch of their receiving day. Progress is kept under ``root``
-    (by default a workspace folder for these sources), so a stopped run
-    resumes from the last merged batch and a finished one returns at once.
+    the batch of their receiving day. Progress is kept under ``root`` (by
+    default a workspace folder for these opening counts), so a stopped run
+    resumes from the last merged batch, and new files of sales and orders
+    continue the table.
     """
     names = (OPENING, ORDERS, SALES)
     t = load_tables(spark, folder, names)
     if root is None:
-        root = Workspace.for_folder(spark, folder, names).location("incremental_ledger", names)
+        root = Workspace.for_folder(spark, folder, names).location("incremental_ledger", (OPENING,))
     table = inc.ledger_table(spark, root, t.opening)
     return table.apply(inc.ledger_batches(t.purchases, t.sales)).select(*inc.LEDGER_KEYS, "quantity", "current_stock")
 
@@ -572,7 +573,7 @@ def daily_sales_merge(spark: SparkSession, folder: str, root: str | None = None)
     names = (SALES,)
     t = load_tables(spark, folder, names)
     if root is None:
-        root = Workspace.for_folder(spark, folder, names).location("daily_sales_merged", names)
+        root = Workspace.for_folder(spark, folder, ()).location("daily_sales_merged", (), params=folder)
     table = inc.daily_sales_table(spark, root)
     return table.apply(inc.sales_batches(t.sales)).select(*inc.SALES_KEYS, *inc.SALES_MEASURES)
 

@@ -20,6 +20,7 @@ they survive the loss of an executor.
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
@@ -78,20 +79,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+_FILE_STATUS = re.compile(r"FileStatus\{path=(.*?); isDirectory=(true|false);(?: length=(\d+);)?.*? modification_time=(\d+);")
+
+
 def source_fingerprint(spark: SparkSession, path: str) -> str:
-    """Digest of a source table's files: names, sizes and modification times."""
+    """Digest of a source table's files: names, sizes and modification times.
+
+    Each folder is listed with one call, however many files it holds.
+    """
     fs, hpath = _hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return "missing"
-    digest = hashlib.sha1()
-    files = fs.listFiles(hpath, True)
-    entries = []
-    while files.hasNext():
-        status = files.next()
-        entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-    for entry in sorted(entries):
-        digest.update(entry.encode())
-    return digest.hexdigest()[:16]
+    arrays, new_path = spark.sparkContext._jvm.org.apache.commons.lang3.ArrayUtils, spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    entries, folders = [], [hpath]
+    while folders:
+        for name, is_folder, length, modified in _FILE_STATUS.findall(arrays.toString(fs.listStatus(folders.pop()))):
+            if is_folder == "true":
+                folders.append(new_path(name))
+            else:
+                entries.append(f"{name}|{length}|{modified}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
 
 
 BUCKETS_SETTING = "spark.stockflow.buckets"

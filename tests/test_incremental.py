@@ -132,6 +132,22 @@ def test_order_line_upsert_fills_dates_and_keeps_split_lines(spark, tmp_path):
     ]
 
 
+def test_dates_stay_on_their_own_order_line(spark, tmp_path):
+    """Two made-up lines share all placed columns; one was paid, the other never."""
+    def extract(day, paid):
+        rows = [
+            (day, "A_1", "SKU-1", 1, 1, 7, None, 1, D(2025, 3, 3), received, None, pay, 2.0, 4, 8.0)
+            for received, pay in paid
+        ]
+        schema = "batch date, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["purchase_orders"])
+        return spark.createDataFrame(rows, schema)
+
+    first = extract(D(2025, 3, 4), [(None, D(2025, 3, 4)), (None, None)])
+    second = extract(D(2025, 3, 9), [(D(2025, 3, 8), D(2025, 3, 4)), (D(2025, 3, 6), None)])
+    result = inc.order_line_table(spark, str(tmp_path / "orders")).apply(first.union(second), batches_per_merge=1)
+    assert {(r.receiving_date, r.pay_date) for r in result.collect()} == {(D(2025, 3, 8), D(2025, 3, 4)), (D(2025, 3, 6), None)}
+
+
 def test_month_folders_rewrite_only_changed_and_later_months(spark, tmp_path):
     """Made-up movements over three months; late lines land in earlier months."""
     schema = "batch int, inventory_id string, date date, quantity bigint"
