@@ -5,9 +5,11 @@ hashes of the set form its signature; documents that agree on all values of
 some band meet in a bucket. Candidates are checked by their signatures, then on
 the full sets, and the links that hold are joined into connected components.
 
-Only one document of each distinct set is compared. A bucket does not pair all
-its members: they are first compared with two of them, and pairs across what
-then remains apart are checked in blocks of bounded size.
+Only one document of each distinct set is compared, and a bucket never pairs all
+its members. They are compared with the bucket's hubs: the smallest set, the
+least key, and then, as long as this joins components, other members drawn at
+random. A link that all hubs of its buckets miss is lost; a document meets
+dozens of hubs, as each band has buckets of its own.
 """
 
 from __future__ import annotations
@@ -19,10 +21,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from stockflow.llm.components import connected_components
-from stockflow.llm.word_hashes import batches, shingle_sets
+from stockflow.llm.word_hashes import batches, mix, shingle_sets
 from stockflow.llm.written import written
 
 #: 28 bands of 5 minima: of pairs at a similarity of 0.8, all but about 2 in 100,000 meet in a bucket.
@@ -30,8 +31,8 @@ BANDS, BAND_ROWS = 28, 5
 HASHES = BANDS * BAND_ROWS
 #: Signatures may fall short of the similarity asked for by this much, four deviations.
 MARGIN = 0.13
-#: Members of a bucket that are compared in one task.
-BLOCK = 1000
+#: Share of the bands that draw new hubs in each further round: one in so many.
+TURNS = 4
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -51,38 +52,37 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def band_values(minima: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each band's minima, a row per signature."""
+    bands = minima.astype(np.uint64).reshape(-1, BANDS, BAND_ROWS)
+    total = np.zeros(bands.shape[:2], dtype=np.uint64)
+    for i in range(BAND_ROWS):
+        total = mix(total + bands[:, :, i])
+    return total.view(np.int64)
+
+
 def _signed(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
-    """Per row: key, n_shingles, a digest of its set, and its signature (null for an empty set)."""
+    """Per row: key, n_shingles, a digest of its set, a value per band, and a sketch of its signature.
+
+    The sketch keeps one byte of each minimum. Empty sets have neither values nor a sketch.
+    """
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            sizes, digests, minima = [], [], []
+            sizes, digests, bands, sketches = [], [], [], []
             for group in batches(shingle_sets(frame["text"], width), 1 << 15):
-                rows = iter(signatures(group))
+                minima = signatures(group)
+                rows = iter(zip(band_values(minima), minima.astype(np.uint8)))
                 for one in group:
                     sizes.append(len(one))
                     digests.append(hashlib.blake2b(one.tobytes(), digest_size=16).digest())
-                    minima.append(next(rows).tobytes() if len(one) else None)
-            yield pd.DataFrame({"key": frame["key"], "n_shingles": sizes, "digest": digests, "minima": minima})
+                    values, sketch = next(rows) if len(one) else (None, None)
+                    bands.append(values)
+                    sketches.append(None if sketch is None else sketch.tobytes())
+            yield pd.DataFrame({"key": frame["key"], "n_shingles": sizes, "digest": digests, "bands": bands, "sketch": sketches})
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    return rows.mapInPandas(sign, "key long, n_shingles long, digest binary, minima binary")
-
-
-def _bands() -> Column:
-    """Rows of (band, value) of a signature; the value is a hash of the band's minima."""
-    width = 4 * BAND_ROWS
-    return F.posexplode(
-        F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(F.substring("minima", i * width + 1, F.lit(width))))
-    ).alias("band", "value")
-
-
-def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return (a == b).mean(axis=-1)
-
-
-def _matrix(minima: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(minima), dtype=np.uint32).reshape(-1, HASHES)
+    return rows.mapInPandas(sign, "key long, n_shingles long, digest binary, bands array<bigint>, sketch binary")
 
 
 def _check_signatures(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
@@ -90,10 +90,11 @@ def _check_signatures(pairs: DataFrame, signed: DataFrame, similarity: float) ->
 
     @F.pandas_udf("boolean")
     def close(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(_alike(_matrix(a), _matrix(b)) >= similarity - MARGIN)
+        one, other = (np.frombuffer(b"".join(c), dtype=np.uint8).reshape(-1, HASHES) for c in (a, b))
+        return pd.Series((one == other).mean(axis=1) >= similarity - MARGIN)
 
-    one, other = (signed.select(F.col("key").alias(k), F.col("minima").alias(f"minima_{k}")) for k in "ab")
-    return pairs.join(one, "a").join(other, "b").where(close("minima_a", "minima_b")).select("a", "b")
+    one, other = (signed.select(F.col("key").alias(k), F.col("sketch").alias(f"sketch_{k}")) for k in "ab")
+    return pairs.join(one, "a").join(other, "b").where(close("sketch_a", "sketch_b")).select("a", "b")
 
 
 def _check_sets(pairs: DataFrame, docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
@@ -114,43 +115,25 @@ def _check_sets(pairs: DataFrame, docs: DataFrame, key: str, text: str, width: i
     return pairs.join(one, "a").join(other, "b").where(100 * common >= percent * union).select("a", "b")
 
 
-def _across(buckets: DataFrame, signed: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """Similar pairs of members of one bucket that are in different components.
+def _with_hubs(buckets: DataFrame, order: Column) -> DataFrame:
+    """Distinct pairs (a, b) of each member of a bucket and the member that comes first in ``order``."""
+    hubs = buckets.groupBy("band", "value").agg(F.min_by("key", order).alias("hub"))
+    pairs = buckets.join(hubs, ["band", "value"]).where(F.col("key") != F.col("hub"))
+    return pairs.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
 
-    Buckets are compared block by block, so a task holds at most two blocks' signatures.
-    """
-    members = (
-        buckets.join(classes, F.col("key") == F.col("node"), "left")
-        .select("band", "value", "key", F.coalesce("component", "key").alias("component"))
-    )
-    mixed = (
-        members.groupBy("band", "value")
-        .agg(F.min("component").alias("least"), F.max("component").alias("greatest"), F.count("*").alias("n"))
-        .where(F.col("least") != F.col("greatest"))
-        .select("band", "value", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    )
-    own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    dealt = (
-        members.join(mixed, ["band", "value"])
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("band", "value", "key", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .join(signed.select("key", "minima"), "key")
-    )
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        minima, keys = _matrix(group["minima"]), group["key"].to_numpy()
-        component, own = group["component"].to_numpy(), group["own"].to_numpy()
-        within = group["low"].iloc[0] == group["high"].iloc[0]
-        found = [np.zeros((0, 2), dtype=np.int64)]
-        for i in range(len(keys)):
-            rest = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
-            rest = rest if within else rest[own[rest] != own[i]]
-            near = rest[_alike(minima[rest], minima[i]) >= similarity - MARGIN]
-            found.append(np.column_stack([np.minimum(keys[near], keys[i]), np.maximum(keys[near], keys[i])]))
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+def _mixed(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The buckets that have members of different components, with these."""
+    members = buckets.join(classes, F.col("key") == F.col("node"), "left").select(*buckets.columns, F.coalesce("component", "key").alias("component"))
+    mixed = members.groupBy("band", "value").agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
+    return members.join(mixed.where("least != greatest").select("band", "value"), ["band", "value"])
+
 
-    return dealt.groupBy("band", "value", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs whose ends are not in one component."""
+    one, other = (classes.select(F.col("node").alias(k), F.col("component").alias(f"component_{k}")) for k in "ab")
+    joined = pairs.join(one, "a", "left").join(other, "b", "left")
+    return joined.where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b")
 
 
 def near_duplicates(
@@ -168,30 +151,32 @@ def near_duplicates(
     """
     similarity = percent / 100
     signed = written(_signed(docs, key, text, width), "signatures")
-    linkable = signed.where(F.col("key").isNotNull() & F.col("minima").isNotNull())
-    same = linkable.groupBy("digest").agg(F.min("key").alias("first"))
-    membership = written(linkable.select("key", "digest").join(same, "digest").select("key", "first").distinct(), "same-sets")
-    distinct = written(
-        linkable.join(same.select("first").distinct(), F.col("key") == F.col("first"), "left_semi").dropDuplicates(["key"]), "distinct-sets"
-    )
-
-    banded = distinct.select("key", _bands())
-    # Even bands propose the least key of a bucket, odd ones the least after flipping bits.
-    flip = F.when(F.col("band") % 2 == 0, F.lit(0)).otherwise(F.lit(0x2AAAAAAAAAAAAAAA))
-    hubs = banded.groupBy("band", "value").agg(F.min(F.col("key").bitwiseXOR(flip)).alias("hub"), F.count("*").alias("n"))
-    hubs = hubs.where("n > 1").select("band", "value", F.col("hub").bitwiseXOR(flip).alias("hub"))
-    buckets = written(banded.join(hubs, ["band", "value"]), "buckets")
-
-    pairs = buckets.where("key != hub").select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
-    pairs = written(_check_signatures(pairs, distinct, similarity), "pairs")
-    links = _check_sets(pairs, docs, key, text, width, percent)
-    links = written(links.union(membership.where("key != first")), "links")
-    classes = connected_components(links, "a", "b")
-
-    more = written(_across(buckets, distinct, classes, similarity), "pairs").join(pairs, ["a", "b"], "left_anti")
-    if not more.isEmpty():
-        links = links.union(written(_check_sets(more, docs, key, text, width, percent), "links"))
-        classes = connected_components(links, "a", "b")
+    linkable = signed.where(F.col("key").isNotNull() & F.col("sketch").isNotNull())
+    same = written(linkable.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")), "same-sets")
+    copies = linkable.select("key", "digest").join(same.where("n > 1"), "digest").where("key != first").select("key", "first")
+    distinct = linkable.join(same.select("first").distinct(), F.col("key") == F.col("first"), "left_semi")
+    distinct = written(distinct.select("key", "n_shingles", "bands", "sketch").dropDuplicates(["key"]), "distinct-sets")
+
+    banded = distinct.select("key", "n_shingles", F.posexplode("bands").alias("band", "value"))
+    shared = banded.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").select("band", "value")
+    buckets = written(banded.join(shared, ["band", "value"]), "buckets")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        near = written(_check_signatures(pairs, distinct, percent / 100), "pairs")
+        return near if near.isEmpty() else written(_check_sets(near, docs, key, text, width, percent), "links")
+
+    first_pairs = _with_hubs(buckets, F.col("n_shingles")).union(_with_hubs(buckets, F.col("key"))).distinct()
+    links = copies.toDF("a", "b").union(confirmed(first_pairs))
+    classes, turn = connected_components(links, "a", "b"), 0
+    while True:
+        mixed = written(_mixed(buckets.where(F.col("band") % TURNS == turn % TURNS), classes), "mixed-buckets")
+        more = confirmed(_apart(_with_hubs(mixed, F.xxhash64("key", "band", F.lit(turn))), classes))
+        turn += 1
+        if not more.isEmpty():
+            links = links.union(more)
+            classes = connected_components(links, "a", "b")
+        elif turn >= TURNS // 2:
+            break
 
     return (
         signed.select("key", "n_shingles")
