@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -97,8 +98,8 @@ def _check_signatures(pairs: DataFrame, signed: DataFrame, similarity: float) ->
     return pairs.join(one, "a").join(other, "b").where(close("sketch_a", "sketch_b")).select("a", "b")
 
 
-def _check_sets(pairs: DataFrame, docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
-    """Pairs whose full sets have a similarity of at least ``percent`` / 100."""
+def _sets_of(keys: DataFrame, docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
+    """(key, shingles) of the documents with these keys."""
 
     def collect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -106,9 +107,12 @@ def _check_sets(pairs: DataFrame, docs: DataFrame, key: str, text: str, width: i
                 part = frame.iloc[begin : begin + 100]
                 yield pd.DataFrame({"key": part["key"], "shingles": [s.view(np.int64) for s in shingle_sets(part["text"], width)]})
 
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(keys, "key", "left_semi")
-    sets = written(rows.mapInPandas(collect, "key long, shingles array<bigint>").dropDuplicates(["key"]), "sets")
+    return written(rows.mapInPandas(collect, "key long, shingles array<bigint>").dropDuplicates(["key"]), "sets")
+
+
+def _check_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose full sets have a similarity of at least ``percent`` / 100."""
     one, other = (sets.select(F.col("key").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
@@ -161,9 +165,17 @@ def near_duplicates(
     shared = banded.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").select("band", "value")
     buckets = written(banded.join(shared, ["band", "value"]), "buckets")
 
+    sets: list[DataFrame] = []  # of the documents met so far; the texts are not read for them again
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         near = written(_check_signatures(pairs, distinct, percent / 100), "pairs")
-        return near if near.isEmpty() else written(_check_sets(near, docs, key, text, width, percent), "links")
+        keys = near.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        for known in sets:
+            keys = keys.join(known.select("key"), "key", "left_anti")
+        keys = written(keys, "keys")
+        if not keys.isEmpty():
+            sets.append(_sets_of(keys, docs, key, text, width))
+        return near if near.isEmpty() else written(_check_sets(near, reduce(DataFrame.union, sets), percent), "links")
 
     first_pairs = _with_hubs(buckets, F.col("n_shingles")).union(_with_hubs(buckets, F.col("key"))).distinct()
     links = copies.toDF("a", "b").union(confirmed(first_pairs))
