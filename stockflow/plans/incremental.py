@@ -397,7 +397,7 @@ def order_line_fold(previous: DataFrame | None, extract: DataFrame) -> DataFrame
     Lines that share all placed columns are replaced together, so each keeps
     its own dates.
     """
-    newer = numbered_order_lines(extract)
+    newer = numbered_order_lines(extract).select(*ORDER_LINE_KEY, LINE_SEQ, *ORDER_LINE_DATES)
     if previous is None:
         return newer
     placed = newer.select(*ORDER_LINE_KEY).distinct()
