@@ -5,18 +5,18 @@ hashes of the set form its signature; documents that agree on all values of
 some band meet in a bucket. Candidates are checked by their signatures, then on
 the full sets, and the links that hold are joined into connected components.
 
-Only one document of each distinct set is compared, and a bucket never pairs all
-its members. They are compared with the bucket's hubs: the smallest set, the
-least key, and then, as long as this joins components, other members drawn at
-random. A link that all hubs of its buckets miss is lost; a document meets
-dozens of hubs, as each band has buckets of its own.
+Only one document of each distinct set is compared. Members of a bucket first
+meet its hubs, the smallest set and the least key, which joins most groups.
+What is then left are buckets whose members lie in different components. Their
+signatures are compared across components, block by block, so that no link
+between documents that share a bucket is missed.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -32,8 +32,10 @@ BANDS, BAND_ROWS = 28, 5
 HASHES = BANDS * BAND_ROWS
 #: Signatures may fall short of the similarity asked for by this much, four deviations.
 MARGIN = 0.13
-#: Share of the bands that draw new hubs in each further round: one in so many.
-TURNS = 4
+#: Members of a bucket whose signatures are compared in one task.
+BLOCK = 1000
+#: Rounds in which buckets of more members draw further hubs, before they are compared block by block.
+HUB_ROUNDS = 3
 
 _RANDOM = np.random.default_rng(11)
 _FACTORS = _RANDOM.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -86,16 +88,24 @@ def _signed(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
     return rows.mapInPandas(sign, "key long, n_shingles long, digest binary, bands array<bigint>, sketch binary")
 
 
+def _alike(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return (one == other).mean(axis=-1)
+
+
+def _matrix(sketches: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), dtype=np.uint8).reshape(-1, HASHES)
+
+
 def _check_signatures(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) whose signatures are similar enough."""
+    """Pairs (a, b) whose signatures are similar enough, and how ``alike`` these are."""
 
-    @F.pandas_udf("boolean")
-    def close(a: pd.Series, b: pd.Series) -> pd.Series:
-        one, other = (np.frombuffer(b"".join(c), dtype=np.uint8).reshape(-1, HASHES) for c in (a, b))
-        return pd.Series((one == other).mean(axis=1) >= similarity - MARGIN)
+    @F.pandas_udf("double")
+    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series(_alike(_matrix(a), _matrix(b)))
 
     one, other = (signed.select(F.col("key").alias(k), F.col("sketch").alias(f"sketch_{k}")) for k in "ab")
-    return pairs.join(one, "a").join(other, "b").where(close("sketch_a", "sketch_b")).select("a", "b")
+    both = pairs.join(one, "a").join(other, "b").select("a", "b", alike("sketch_a", "sketch_b").alias("alike"))
+    return both.where(F.col("alike") >= similarity - MARGIN)
 
 
 def _sets_of(keys: DataFrame, docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
@@ -127,17 +137,64 @@ def _with_hubs(buckets: DataFrame, order: Column) -> DataFrame:
 
 
 def _mixed(buckets: DataFrame, classes: DataFrame) -> DataFrame:
-    """The buckets that have members of different components, with these."""
+    """The members of buckets that span several components, with their component and the bucket's size."""
     members = buckets.join(classes, F.col("key") == F.col("node"), "left").select(*buckets.columns, F.coalesce("component", "key").alias("component"))
-    mixed = members.groupBy("band", "value").agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
-    return members.join(mixed.where("least != greatest").select("band", "value"), ["band", "value"])
+    mixed = members.groupBy("band", "value").agg(
+        F.min("component").alias("least"), F.max("component").alias("greatest"), F.count("*").alias("members")
+    )
+    return members.join(mixed.where("least != greatest").select("band", "value", "members"), ["band", "value"])
+
+
+def _compare(frames: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataFrame]:
+    """Pairs of different components at each meeting, from rows sorted by meeting."""
+
+    def pairs(frame: pd.DataFrame) -> pd.DataFrame:
+        sketches, meeting = _matrix(frame["sketch"]), frame["meeting"].to_numpy()
+        keys, component, own, within = (frame[c].to_numpy() for c in ("key", "component", "own", "within"))
+        ends = np.searchsorted(meeting, meeting, side="right")
+        found = [np.zeros((0, 2), dtype=np.int64)]
+        for i in np.flatnonzero(ends > np.arange(1, len(keys) + 1)):
+            rest = slice(i + 1, ends[i])
+            near = (component[rest] != component[i]) & (within[i] | (own[rest] != own[i]))
+            near = np.flatnonzero(near) + i + 1
+            near = near[_alike(sketches[near], sketches[i]) >= least]
+            if len(near):
+                found.append(np.column_stack([np.minimum(keys[near], keys[i]), np.maximum(keys[near], keys[i])]))
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"]).drop_duplicates()
+
+    begun = None  # the last meeting of a batch may go on in the next
+    for frame in frames:
+        frame = frame if begun is None else pd.concat([begun, frame], ignore_index=True)
+        last = frame["meeting"].searchsorted(frame["meeting"].iloc[-1]) if len(frame) else 0
+        yield pairs(frame.iloc[:last])
+        begun = frame.iloc[last:]
+    if begun is not None:
+        yield pairs(begun)
+
+
+def _across(mixed: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs (a, b) of one bucket and different components whose signatures are similar enough.
+
+    Large buckets are cut into blocks, and every two blocks meet in a task of their own.
+    """
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    dealt = (
+        mixed.withColumn("own", F.pmod(F.xxhash64("key"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("low", F.least("own", "other"))
+        .withColumn("high", F.greatest("own", "other"))
+        .select(F.xxhash64("band", "value", "low", "high").alias("meeting"), "key", "component", "own", F.expr("low = high").alias("within"))
+        .join(signed.select("key", "sketch"), "key")
+    )
+    pairs = dealt.repartition("meeting").sortWithinPartitions("meeting").mapInPandas(partial(_compare, least=similarity - MARGIN), "a long, b long")
+    return pairs.distinct()
 
 
 def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs whose ends are not in one component."""
     one, other = (classes.select(F.col("node").alias(k), F.col("component").alias(f"component_{k}")) for k in "ab")
     joined = pairs.join(one, "a", "left").join(other, "b", "left")
-    return joined.where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b")
+    return joined.where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select(*pairs.columns)
 
 
 def near_duplicates(
@@ -166,29 +223,42 @@ def near_duplicates(
     buckets = written(banded.join(shared, ["band", "value"]), "buckets")
 
     sets: list[DataFrame] = []  # of the documents met so far; the texts are not read for them again
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        near = written(_check_signatures(pairs, distinct, percent / 100), "pairs")
-        keys = near.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    links = copies.toDF("a", "b")
+    classes = connected_components(links, "a", "b")
+
+    def joined(pairs: DataFrame) -> bool:
+        """Add the pairs that hold on the full sets to the links; whether there were any."""
+        nonlocal links, classes
+        pairs = written(pairs.select("a", "b"), "pairs")
+        keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
         for known in sets:
             keys = keys.join(known.select("key"), "key", "left_anti")
         keys = written(keys, "keys")
         if not keys.isEmpty():
             sets.append(_sets_of(keys, docs, key, text, width))
-        return near if near.isEmpty() else written(_check_sets(near, reduce(DataFrame.union, sets), percent), "links")
-
-    first_pairs = _with_hubs(buckets, F.col("n_shingles")).union(_with_hubs(buckets, F.col("key"))).distinct()
-    links = copies.toDF("a", "b").union(confirmed(first_pairs))
-    classes, turn = connected_components(links, "a", "b"), 0
-    while True:
-        mixed = written(_mixed(buckets.where(F.col("band") % TURNS == turn % TURNS), classes), "mixed-buckets")
-        more = confirmed(_apart(_with_hubs(mixed, F.xxhash64("key", "band", F.lit(turn))), classes))
-        turn += 1
-        if not more.isEmpty():
-            links = links.union(more)
-            classes = connected_components(links, "a", "b")
-        elif turn >= TURNS // 2:
+        more = pairs if pairs.isEmpty() else written(_check_sets(pairs, reduce(DataFrame.union, sets), percent), "links")
+        if more.isEmpty():
+            return False
+        links = links.union(more)
+        classes = connected_components(links, "a", "b")
+        return True
+
+    # A document's most similar hub comes first; this spares most other pairs the check on full sets.
+    hubs = _with_hubs(buckets, F.col("n_shingles")).union(_with_hubs(buckets, F.col("key"))).distinct()
+    near = written(_check_signatures(hubs, distinct, similarity), "near-hubs")
+    joined(near.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a")))
+    joined(_apart(near, classes))
+
+    mixed = written(_mixed(buckets, classes), "mixed-buckets")
+    for turn in range(HUB_ROUNDS):
+        crowded = mixed.where(F.col("members") > BLOCK)
+        if crowded.isEmpty():
+            break
+        hubs = _apart(_with_hubs(crowded, F.xxhash64("key", "band", F.lit(turn))), classes)
+        if not joined(_check_signatures(hubs, distinct, similarity)):
             break
+        mixed = written(_mixed(buckets, classes), "mixed-buckets")
+    joined(_across(mixed, distinct, similarity))
 
     return (
         signed.select("key", "n_shingles")

@@ -66,16 +66,37 @@ def shingles(text: str | None, width: int) -> set[tuple]:
     return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-@pytest.mark.parametrize("width, percent", [(3, 85), (5, 80)])
-def test_near_duplicates(spark, texts, width, percent):
+def by_brute_force(texts: list[tuple], width: int, percent: int) -> set[tuple]:
     sets = {i: shingles(t, width) for i, t, *_ in texts}
     links = [
         (a, b) for a, b in itertools.combinations(sets, 2)
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     least = components(sets, links)
+    return {(i, len(s), least[i], least[i] == i) for i, s in sets.items()}
+
+
+@pytest.mark.parametrize("width, percent", [(3, 85), (5, 80)])
+def test_near_duplicates(spark, texts, width, percent):
     found = near_dedup.near_duplicates(spark.createDataFrame(texts, SCHEMA), width=width, percent=percent)
-    assert {tuple(r) for r in found.collect()} == {(i, len(s), least[i], least[i] == i) for i, s in sets.items()}
+    assert {tuple(r) for r in found.collect()} == by_brute_force(texts, width, percent)
+
+
+@pytest.mark.parametrize("block", [4, 1000])
+def test_pairs_within_a_crowd_sharing_a_passage(spark, monkeypatch, block):
+    """Made-up texts with one long passage in common, of which only every two belong together."""
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    draw = random.Random(5)
+    passage, texts = [f"p{i}" for i in range(150)], []
+    for pair in range(25):
+        own = [f"{pair}-{i}" for i in range(25)]
+        texts += [" ".join(passage + own), " ".join(passage + own + [f"end{pair}"])]
+    draw.shuffle(texts)
+    texts = [(i, t, "other", i) for i, t in enumerate(texts)]
+    want = by_brute_force(texts, 3, 85)
+    assert sum(kept for *_, kept in want) == 25
+    found = near_dedup.near_duplicates(spark.createDataFrame(texts, SCHEMA), width=3, percent=85)
+    assert {tuple(r) for r in found.collect()} == want
 
 
 def test_no_documents(spark):
