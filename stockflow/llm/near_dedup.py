@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.components import connected_components
-from stockflow.llm.word_hashes import batches, mix, shingle_sets
+from stockflow.llm.word_hashes import TEXTS, batches, mix, shingle_sets
 from stockflow.llm.written import written
 
 #: 28 bands of 5 minima: of pairs at a similarity of 0.8, all but about 2 in 100,000 meet in a bucket.
@@ -113,8 +113,8 @@ def _sets_of(keys: DataFrame, docs: DataFrame, key: str, text: str, width: int)
 
     def collect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for begin in range(0, len(frame), 100):
-                part = frame.iloc[begin : begin + 100]
+            for begin in range(0, len(frame), TEXTS):
+                part = frame.iloc[begin : begin + TEXTS]
                 yield pd.DataFrame({"key": part["key"], "shingles": [s.view(np.int64) for s in shingle_sets(part["text"], width)]})
 
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(keys, "key", "left_semi")

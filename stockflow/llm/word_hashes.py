@@ -19,6 +19,9 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 #: Bytes handled at once; a longer word is handled whole.
 PIECE = 1 << 20
 
+#: Texts whose words are hashed at once where only one set is needed at a time.
+TEXTS = 100
+
 #: Lower-cases A-Z and turns ASCII white space (tab to carriage return, and blank) into blanks.
 WORD_BYTES = bytes(32 if c in b"\t\n\x0b\x0c\r " else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -73,17 +76,19 @@ def shingle_sets(texts: Sequence[str | None], width: int) -> Iterator[np.ndarray
 
     A text of fewer words gives its whole sequence as one; a text without words gives none.
     """
-    words, bounds = hash_words(texts)
-    for begin, end in zip(bounds, bounds[1:]):
-        own = words[begin:end]
-        n = min(width, len(own))
-        if not n:
-            yield own
-            continue
-        total = np.full(len(own) - n + 1, n, dtype=np.uint64)
-        for i in range(n):
-            total += own[i : len(own) - n + 1 + i] * _PLACE_VALUES[i]
-        yield np.unique(mix(total))
+    texts = list(texts)
+    for first in range(0, len(texts), TEXTS):
+        words, bounds = hash_words(texts[first : first + TEXTS])
+        for begin, end in zip(bounds, bounds[1:]):
+            own = words[begin:end]
+            n = min(width, len(own))
+            if not n:
+                yield own
+                continue
+            total = np.full(len(own) - n + 1, n, dtype=np.uint64)
+            for i in range(n):
+                total += own[i : len(own) - n + 1 + i] * _PLACE_VALUES[i]
+            yield np.unique(mix(total))
 
 
 def batches(sets: Iterable[np.ndarray], elements: int) -> Iterator[list[np.ndarray]]:
