@@ -455,9 +455,9 @@ def margin_histogram(spark: SparkSession, folder: str, bins: int = dx.DEFAULT_BI
     return dx.histogram(item_margins(spark, folder), "margin_pct", bins)
 
 
-def lead_time_density(spark: SparkSession, folder: str) -> DataFrame:
-    """Kernel density of lead time per vendor and store."""
-    return dx.lead_time_density(open_analysis(spark, folder, (ORDERS,)).purchases)
+def lead_time_density(spark: SparkSession, folder: str, grid: Sequence[float] = dx.DEFAULT_GRID) -> DataFrame:
+    """Kernel density of lead time per vendor and store, at the lead times in ``grid``."""
+    return dx.lead_time_density(open_analysis(spark, folder, (ORDERS,)).purchases, grid)
 
 
 def order_ratio(spark: SparkSession, folder: str) -> DataFrame:

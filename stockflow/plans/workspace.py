@@ -172,6 +172,8 @@ class Workspace:
                 writer.save(path)
         if bucket_by:
             return self._bucketed(name, path, n_buckets, bucket_by, sort_by)
+        if partition_by:  # without rows there is no file to take the schema from
+            return self.spark.read.schema(build().schema).parquet(path)
         return self.spark.read.parquet(path)
 
     def _catalog_name(self, name: str, path: str) -> str:

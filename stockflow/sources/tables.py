@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _I, _L, _D, _DT, _TS = (
@@ -84,10 +85,14 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a comma-separated file with a header row, by column position.
 
     Columns are bound by position to the declared schema, as a bulk loader
-    would. A value that does not parse fails the read (FAILFAST).
+    would. A value that does not parse fails the read (FAILFAST). Sales files
+    may lack the last column, ``recorded_at``, which is then null.
     """
-    return (
-        spark.read.schema(SCHEMAS[name])
+    schema = SCHEMAS[name]
+    if name == "store_sales" and len(spark.read.option("header", True).csv(path).columns) == len(schema) - 1:
+        schema = T.StructType(schema.fields[:-1])
+    lines = (
+        spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("nullValue", "\\N")
@@ -98,6 +103,8 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    missing = SCHEMAS[name].fields[len(schema) :]
+    return lines.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing}) if missing else lines
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
