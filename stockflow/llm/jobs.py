@@ -14,7 +14,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import byte_pairs, exact_dedup, license_scan, near_dedup, packing, private_data, quality_classifier, sharding, vector_search, web_archive
+from stockflow.llm import (
+    byte_pairs, exact_dedup, hard_negatives, license_scan, near_dedup, packing, private_data, quality_classifier, quality_rules, sharding,
+    vector_search, web_archive, word_runs,
+)
 from stockflow.llm.written import new_folder, written
 
 SHARDS = 16
@@ -141,3 +144,31 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     rated = docs.select("doc_id", quality_classifier.quality_scorer(docs).alias("quality"))
     return rated.withColumn("kept", F.col("quality") >= quality_classifier.LEAST_QUALITY)
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold every document to the quality rules of its language and source."""
+    found = quality_rules.quality_rules(_table(spark, folder, "documents"))
+    return found.withColumn("broken", F.array_join("broken", ","))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth of the labelled ``vectors``."""
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words in every document: how many, the one of most repeats, and digests of all.
+
+    Of runs with equally many repeats the earliest counts, then the one of the shortest period.
+    """
+    found = word_runs.word_runs(docs)
+    most = F.aggregate(
+        "runs", F.get("runs", F.lit(0)), lambda a, b: F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a)
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", "n_words", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(F.expr("(1000 * most.length) div most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
