@@ -12,6 +12,7 @@ import base64
 import heapq
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -27,8 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WIDTHS = (4, 8, 16, 32, 64, 128, 256)
 #: Characters cut into pieces at once.
 STRETCH = 1 << 20
-#: Encoded pieces that a worker remembers.
-REMEMBERED = 400_000
+#: Memory for encoded pieces in a worker, in bytes, and what a piece takes besides its letters and tokens.
+REMEMBERED, ENTRY = 48 << 20, 200
 
 _NONE = np.int32(2**31 - 1)
 
@@ -92,6 +93,7 @@ class Vocabulary:
         self.bytes_to_ids = np.array([of(bytes([b]), -1) for b in range(256)], dtype=np.int32)
         self.split = regex.compile(SPLIT_PATTERN)
         self.known: dict[str, tuple[int, ...]] = {}
+        self.known_bytes = 0
 
     def _merge_matrix(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
         """Encode pieces of similar length together."""
@@ -193,9 +195,12 @@ class Vocabulary:
 
         def finish() -> None:
             pieces = set(chain.from_iterable(p for _, p in cut))
-            if len(self.known) > REMEMBERED:
+            if self.known_bytes > REMEMBERED:
                 self.known.clear()
-            self._learn(pieces.difference(self.known))
+                self.known_bytes = 0
+            new = pieces.difference(self.known)
+            self._learn(new)
+            self.known_bytes += sum(ENTRY + len(piece) + 36 * len(self.known[piece]) for piece in new)
             for row, own in cut:
                 out[row].append(np.fromiter(chain.from_iterable(map(self.known.__getitem__, own)), dtype=np.int32))
             cut.clear()
@@ -239,6 +244,31 @@ def encode_texts(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str =
     return rows.mapInPandas(encode, f"`{key}` {docs.schema[key].dataType.simpleString()}, token_ids array<int>")
 
 
+def token_digests(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Encode every row and decode it again: ``key``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
+
+    The first digest is of the ids as unsigned 32-bit integers, the least
+    significant byte first, the second of the decoded bytes. Tokens don't leave the
+    task. Null and empty texts have no tokens, rows that repeat a key are encoded one
+    by one, and an empty table gives an empty one.
+    """
+
+    def digest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words = vocabulary(ranks)
+        for frame in frames:
+            for begin in range(0, len(frame), 500):
+                part = frame.iloc[begin : begin + 500]
+                tokens = words.encode(part["_text"])
+                yield pd.DataFrame({
+                    key: part[key], "n_tokens": [len(ids) for ids in tokens],
+                    "ids_sha256": [sha256(ids.astype("<u4").tobytes()).hexdigest() for ids in tokens],
+                    "decoded_sha256": [sha256(words.decode(ids)).hexdigest() for ids in tokens],
+                })
+
+    rows = docs.select(key, F.col(text).alias("_text"))
+    return rows.mapInPandas(digest, f"`{key}` {docs.schema[key].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def decode_tokens(tokens: DataFrame, ranks: bytes, ids: str = "token_ids") -> DataFrame:
     """``tokens`` with ``decoded``, the bytes its token ids stand for; null ids give null."""
 

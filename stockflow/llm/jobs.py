@@ -10,7 +10,6 @@ import os
 from datetime import datetime, timezone
 from pathlib import Path
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,18 +72,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     The rank file lies in the folder named by the environment variable TOKENIZER_DIR.
     """
     ranks = (Path(os.environ["TOKENIZER_DIR"]) / RANK_FILE).read_bytes()
-
-    @F.pandas_udf("binary")
-    def as_bytes(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda row: row.astype("<u4").tobytes())
-
-    tokens = byte_pairs.encode_texts(_table(spark, folder, "documents"), ranks)
-    return byte_pairs.decode_tokens(tokens, ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(as_bytes("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return byte_pairs.token_digests(_table(spark, folder, "documents"), ranks)
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,15 +7,17 @@ the full sets, and the links that hold are joined into connected components.
 
 Only one document of each distinct set is compared. Members of a bucket first
 meet its hubs, the smallest set and the least key, which joins most groups.
-What is then left are buckets whose members lie in different components. Their
-signatures are compared across components, block by block, so that no link
-between documents that share a bucket is missed.
+What is then left are buckets whose members lie in different components. These are
+compared across components, block by block, so that no link between documents that
+share a bucket is missed: first by their signatures, then those that resemble any
+other by their full sets. A block returns only links that join two components, so
+the number of links never exceeds that of the members.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -32,9 +34,9 @@ BANDS, BAND_ROWS = 28, 5
 HASHES = BANDS * BAND_ROWS
 #: Signatures may fall short of the similarity asked for by this much, four deviations.
 MARGIN = 0.13
-#: Members of a bucket whose signatures are compared in one task.
-BLOCK = 1000
-#: Rounds in which buckets of more members draw further hubs, before they are compared block by block.
+#: Word sequences of a block; two blocks of a bucket's members are compared in one task.
+BLOCK = 500_000
+#: Rounds in which larger buckets draw further hubs, before they are compared block by block.
 HUB_ROUNDS = 3
 
 _RANDOM = np.random.default_rng(11)
@@ -137,57 +139,86 @@ def _with_hubs(buckets: DataFrame, order: Column) -> DataFrame:
 
 
 def _mixed(buckets: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with their component and the bucket's size."""
+    """The members of buckets that span several components, with their component and the bucket's word sequences."""
     members = buckets.join(classes, F.col("key") == F.col("node"), "left").select(*buckets.columns, F.coalesce("component", "key").alias("component"))
     mixed = members.groupBy("band", "value").agg(
-        F.min("component").alias("least"), F.max("component").alias("greatest"), F.count("*").alias("members")
+        F.min("component").alias("least"), F.max("component").alias("greatest"), F.sum("n_shingles").alias("elements")
     )
-    return members.join(mixed.where("least != greatest").select("band", "value", "members"), ["band", "value"])
-
-
-def _compare(frames: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataFrame]:
-    """Pairs of different components at each meeting, from rows sorted by meeting."""
-
-    def pairs(frame: pd.DataFrame) -> pd.DataFrame:
-        sketches, meeting = _matrix(frame["sketch"]), frame["meeting"].to_numpy()
-        keys, component, own, within = (frame[c].to_numpy() for c in ("key", "component", "own", "within"))
-        ends = np.searchsorted(meeting, meeting, side="right")
-        found = [np.zeros((0, 2), dtype=np.int64)]
-        for i in np.flatnonzero(ends > np.arange(1, len(keys) + 1)):
-            rest = slice(i + 1, ends[i])
-            near = (component[rest] != component[i]) & (within[i] | (own[rest] != own[i]))
-            near = np.flatnonzero(near) + i + 1
-            near = near[_alike(sketches[near], sketches[i]) >= least]
-            if len(near):
-                found.append(np.column_stack([np.minimum(keys[near], keys[i]), np.maximum(keys[near], keys[i])]))
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"]).drop_duplicates()
-
-    begun = None  # the last meeting of a batch may go on in the next
-    for frame in frames:
-        frame = frame if begun is None else pd.concat([begun, frame], ignore_index=True)
-        last = frame["meeting"].searchsorted(frame["meeting"].iloc[-1]) if len(frame) else 0
-        yield pairs(frame.iloc[:last])
-        begun = frame.iloc[last:]
-    if begun is not None:
-        yield pairs(begun)
-
-
-def _across(mixed: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs (a, b) of one bucket and different components whose signatures are similar enough.
-
-    Large buckets are cut into blocks, and every two blocks meet in a task of their own.
-    """
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    dealt = (
+    return members.join(mixed.where("least != greatest").select("band", "value", "elements"), ["band", "value"])
+
+
+MEMBER = "meeting long, key long, component long, own int, within boolean"
+
+
+def _meetings(mixed: DataFrame) -> DataFrame:
+    """Cut large buckets into blocks, and let every two blocks meet; within a block, its members meet too."""
+    blocks = F.ceil(F.col("elements") / BLOCK).cast("int")
+    return (
         mixed.withColumn("own", F.pmod(F.xxhash64("key"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("low", F.least("own", "other"))
         .withColumn("high", F.greatest("own", "other"))
         .select(F.xxhash64("band", "value", "low", "high").alias("meeting"), "key", "component", "own", F.expr("low = high").alias("within"))
-        .join(signed.select("key", "sketch"), "key")
     )
-    pairs = dealt.repartition("meeting").sortWithinPartitions("meeting").mapInPandas(partial(_compare, least=similarity - MARGIN), "a long, b long")
-    return pairs.distinct()
+
+
+def _each_meeting(members: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``compare`` to the members of each meeting."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        begun = None  # the last meeting of a batch may go on in the next
+        for frame in frames:
+            frame = frame if begun is None else pd.concat([begun, frame], ignore_index=True)
+            edges = np.flatnonzero(np.diff(frame["meeting"])) + 1
+            begun = frame.iloc[edges[-1] if len(edges) else 0 :]
+            done = [compare(frame.iloc[a:b]) for a, b in zip([0, *edges], edges) if b - a > 1]
+            if done:
+                yield pd.concat(done)
+        if begun is not None and len(begun) > 1:
+            yield compare(begun)
+
+    return members.repartition("meeting").sortWithinPartitions("meeting").mapInPandas(run, schema)
+
+
+def _across(members: pd.DataFrame) -> Iterator[tuple[int, Callable[[np.ndarray], np.ndarray]]]:
+    """Each place in a meeting, and a function for the later places that it must be compared with."""
+    own, within = members["own"].to_numpy(), members["within"].to_numpy()
+    for i in range(len(members) - 1):
+        yield i, lambda component: np.flatnonzero((component[i + 1 :] != component[i]) & (within[i] | (own[i + 1 :] != own[i]))) + i + 1
+
+
+def _alike_members(members: pd.DataFrame, least: float) -> pd.DataFrame:
+    """The members whose signature is similar enough to that of one from another component."""
+    sketches, component, alike = _matrix(members["sketch"]), members["component"].to_numpy(), np.zeros(len(members), dtype=bool)
+    for i, others in _across(members):
+        near = others(component)
+        near = near[_alike(sketches[near], sketches[i]) >= least]
+        alike[near] = True
+        alike[i] |= len(near) > 0
+    return members.loc[alike, [c.split()[0] for c in MEMBER.split(", ")]]
+
+
+def _joining_links(members: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between members whose sets are similar enough, without those inside a component joined before."""
+    keys, component, sizes = members["key"].to_numpy(), members["component"].to_numpy().copy(), members["shingles"].map(len).to_numpy()
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    _, shingles = np.unique(np.concatenate(list(members["shingles"])), return_inverse=True)
+    mine, found = np.zeros(len(shingles), dtype=np.int64), []
+    for i, others in _across(members):
+        near = others(component)
+        near = near[100 * np.minimum(sizes[near], sizes[i]) >= percent * np.maximum(sizes[near], sizes[i])]
+        if not len(near):
+            continue
+        first = near[0]
+        mine[shingles[starts[i] : ends[i]]] = 1
+        common = np.add.reduceat(mine[shingles[starts[first] :]], starts[first:] - starts[first])[near - first]
+        mine[shingles[starts[i] : ends[i]]] = 0
+        for k in near[100 * common >= percent * (sizes[near] + sizes[i] - common)]:
+            if component[k] != component[i]:
+                found.append((min(keys[i], keys[k]), max(keys[i], keys[k])))
+                component[component == component[k]] = component[i]
+    return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
 
 def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -222,43 +253,55 @@ def near_duplicates(
     shared = banded.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").select("band", "value")
     buckets = written(banded.join(shared, ["band", "value"]), "buckets")
 
-    sets: list[DataFrame] = []  # of the documents met so far; the texts are not read for them again
-    links = copies.toDF("a", "b")
-    classes = connected_components(links, "a", "b")
+    classes = connected_components(copies, "key", "first")
+    known: list[DataFrame] = []  # sets of the documents met so far; the texts are not read for them again
 
-    def joined(pairs: DataFrame) -> bool:
-        """Add the pairs that hold on the full sets to the links; whether there were any."""
-        nonlocal links, classes
-        pairs = written(pairs.select("a", "b"), "pairs")
-        keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        for known in sets:
-            keys = keys.join(known.select("key"), "key", "left_anti")
+    def sets_for(keys: DataFrame) -> DataFrame:
+        """The sets of all documents met so far, and of those with these keys."""
+        for sets in known:
+            keys = keys.join(sets.select("key"), "key", "left_anti")
         keys = written(keys, "keys")
-        if not keys.isEmpty():
-            sets.append(_sets_of(keys, docs, key, text, width))
-        more = pairs if pairs.isEmpty() else written(_check_sets(pairs, reduce(DataFrame.union, sets), percent), "links")
-        if more.isEmpty():
+        if not keys.isEmpty() or not known:
+            known.append(_sets_of(keys, docs, key, text, width))
+        return reduce(DataFrame.union, known)
+
+    def joined(links: DataFrame) -> bool:
+        """Join the components that the links (a, b) connect; whether there were any."""
+        nonlocal classes
+        links = written(links, "links")
+        if links.isEmpty():
             return False
-        links = links.union(more)
-        classes = connected_components(links, "a", "b")
+        classes = connected_components(classes.select("node", "component").union(links), "node", "component")
         return True
 
+    def joined_pairs(pairs: DataFrame) -> bool:
+        """Join the components of the pairs that hold on the full sets; whether there were any."""
+        pairs = written(pairs.select("a", "b"), "pairs")
+        if pairs.isEmpty():
+            return False
+        return joined(_check_sets(pairs, sets_for(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()), percent))
+
     # A document's most similar hub comes first; this spares most other pairs the check on full sets.
     hubs = _with_hubs(buckets, F.col("n_shingles")).union(_with_hubs(buckets, F.col("key"))).distinct()
     near = written(_check_signatures(hubs, distinct, similarity), "near-hubs")
-    joined(near.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a")))
-    joined(_apart(near, classes))
+    joined_pairs(near.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a")))
+    joined_pairs(_apart(near, classes))
 
     mixed = written(_mixed(buckets, classes), "mixed-buckets")
     for turn in range(HUB_ROUNDS):
-        crowded = mixed.where(F.col("members") > BLOCK)
+        crowded = mixed.where(F.col("elements") > BLOCK)
         if crowded.isEmpty():
             break
         hubs = _apart(_with_hubs(crowded, F.xxhash64("key", "band", F.lit(turn))), classes)
-        if not joined(_check_signatures(hubs, distinct, similarity)):
+        if not joined_pairs(_check_signatures(hubs, distinct, similarity)):
             break
         mixed = written(_mixed(buckets, classes), "mixed-buckets")
-    joined(_across(mixed, distinct, similarity))
+
+    members = _meetings(mixed).join(distinct.select("key", "sketch"), "key")
+    alike = written(_each_meeting(members, partial(_alike_members, least=similarity - MARGIN), MEMBER), "alike-members")
+    if not alike.isEmpty():
+        members = alike.join(sets_for(alike.select("key").distinct()), "key")
+        joined(_each_meeting(members, partial(_joining_links, percent=percent), "a long, b long").distinct())
 
     return (
         signed.select("key", "n_shingles")

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.word_hashes import hash_words
+from stockflow.llm.word_hashes import TEXTS, hash_words
 
 #: Documents that the scorer is trained on, at most.
 TRAINING_ROWS = 8000
@@ -88,9 +88,11 @@ def features_of(text: str | None, words: np.ndarray) -> np.ndarray:
 
 
 def _of_each(texts: Sequence[str | None], measure: Callable[[str | None, np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
-    words, bounds = hash_words(texts)
-    for text, begin, end in zip(texts, bounds, bounds[1:]):
-        yield measure(text, words[begin:end])
+    for first in range(0, len(texts), TEXTS):
+        part = texts[first : first + TEXTS]
+        words, bounds = hash_words(part)
+        for text, begin, end in zip(part, bounds, bounds[1:]):
+            yield measure(text, words[begin:end])
 
 
 def votes_of(measures: np.ndarray) -> np.ndarray:

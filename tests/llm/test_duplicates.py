@@ -82,7 +82,7 @@ def test_near_duplicates(spark, texts, width, percent):
     assert {tuple(r) for r in found.collect()} == by_brute_force(texts, width, percent)
 
 
-@pytest.mark.parametrize("block", [4, 1000])
+@pytest.mark.parametrize("block", [700, 500_000])
 def test_pairs_within_a_crowd_sharing_a_passage(spark, monkeypatch, block):
     """Made-up texts with one long passage in common, of which only every two belong together."""
     monkeypatch.setattr(near_dedup, "BLOCK", block)

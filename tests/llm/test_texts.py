@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import random
 import re
@@ -37,6 +38,27 @@ def test_tokens_equal_those_of_tiktoken(spark, ranks):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_token_digests(spark, ranks):
+    texts = [None, "", "twice", "twice", "É's  1234 \n\n!? " * 300]
+    words = byte_pairs.Vocabulary(ranks)
+    want = []
+    for text in texts:
+        ids = words.encode([text])[0].tolist()
+        packed = b"".join(i.to_bytes(4, "little") for i in ids)
+        want.append((7, len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest()))
+    docs = spark.createDataFrame([(7, t) for t in texts], SCHEMA)
+    assert sorted(tuple(r) for r in byte_pairs.token_digests(docs, ranks).collect()) == sorted(want)
+    assert byte_pairs.token_digests(docs.limit(0), ranks).count() == 0
+
+
+def test_forgetting_pieces_changes_nothing(ranks, monkeypatch):
+    texts = [f"piece{i} other{i % 7}" for i in range(50)]
+    whole = [ids.tolist() for ids in byte_pairs.Vocabulary(ranks).encode(texts)]
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 300)
+    monkeypatch.setattr(byte_pairs, "STRETCH", 20)
+    assert [ids.tolist() for ids in byte_pairs.Vocabulary(ranks).encode(texts)] == whole
+
+
 def test_cutting_long_texts_changes_nothing(ranks, monkeypatch):
     words = byte_pairs.Vocabulary(ranks)
     text = "It's  a\n\n long   text, isn't it? " * 50
