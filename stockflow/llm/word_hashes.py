@@ -17,7 +17,7 @@ _BASE = 0x9E3779B97F4A7C15 | 5
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
 #: Bytes handled at once; a longer word is handled whole.
-PIECE = 1 << 20
+PIECE = 1 << 18
 
 #: Texts whose words are hashed at once where only one set is needed at a time.
 TEXTS = 100
