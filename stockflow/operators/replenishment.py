@@ -68,7 +68,8 @@ def demand_stats(day_sales: DataFrame, days: DataFrame, period: Period) -> DataF
     )
 
 
-def _factor(label: Column, factors: Mapping[str, float]) -> Column:
+def service_factor(label: Column, factors: Mapping[str, float]) -> Column:
+    """The service factor of a class, NULL for a class without one."""
     expr = None
     for name, z in factors.items():
         expr = F.when(label == name, F.lit(z)) if expr is None else expr.when(label == name, F.lit(z))
@@ -91,7 +92,7 @@ def safety_stock(
     arg = F.col("avg_lead_time") * F.col("d_variance") + F.col("avg_demand") * F.col("avg_demand") * F.col(
         "lt_variance"
     )
-    ss = F.when(arg >= 0, round_half_up(_factor(F.col("label"), factors) * F.sqrt(arg), 0))
+    ss = F.when(arg >= 0, round_half_up(service_factor(F.col("label"), factors) * F.sqrt(arg), 0))
     out = joined.select(
         ID,
         round_half_up(F.col("avg_lead_time"), 2).alias("avg_lead_time"),

@@ -175,13 +175,15 @@ def stock_valuation(closing: DataFrame) -> DataFrame:
     )
 
 
+def lines_on_order(purchases: DataFrame, end_date: date) -> DataFrame:
+    """Lines ordered by ``end_date`` and not received by then."""
+    d = F.lit(end_date)
+    return purchases.where((F.col("po_date") <= d) & (F.col("receiving_date").isNull() | (F.col("receiving_date") > d)))
+
+
 def open_orders_at(purchases: DataFrame, end_date: date) -> DataFrame:
     """Lines ordered by ``end_date`` and not received by then, per position."""
-    d = F.lit(end_date)
-    lines = purchases.where(
-        (F.col("po_date") <= d) & (F.col("receiving_date").isNull() | (F.col("receiving_date") > d))
-    )
-    return lines.groupBy(ID).agg(
+    return lines_on_order(purchases, end_date).groupBy(ID).agg(
         F.count(F.lit(1)).alias("open_lines"),
         F.sum(F.col("quantity").cast("long")).alias("open_quantity"),
         F.sum("pay_amount").alias("open_value"),

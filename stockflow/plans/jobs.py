@@ -10,7 +10,7 @@ the same folder computes the ledger, episodes and classes only once.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from stockflow.operators import diagnostics as dx
 from stockflow.operators import forecast as fc
 from stockflow.operators import fulfilment as ful
 from stockflow.operators import ledger as led
+from stockflow.operators import matching as mat
+from stockflow.operators import planning as plan
 from stockflow.operators import profit as prof
 from stockflow.operators import replenishment as rep
 from stockflow.operators import reports as rpt
@@ -38,6 +40,7 @@ ID = "inventory_id"
 
 OPENING, CLOSING, ORDERS, SALES = "stock_opening", "stock_closing", "purchase_orders", "store_sales"
 DEMAND, ITEMS, VSTORES, VBRANDS = "daily_demand", "item_catalog", "vendor_stores", "vendor_brands"
+DELIVERIES = "deliveries"
 
 
 def open_analysis(spark: SparkSession, folder: str, names: Sequence[str]) -> StockAnalysis:
@@ -550,6 +553,88 @@ def demand_forecast(
     return fc.demand_forecast(t.demand, t.sales, t.opening, horizon_days, smoothing)
 
 
+# -- matching units: lots to sales, deliveries to orders ------------------------------------
+def fifo_gross_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly gross profit per position, each unit sold at the cost of its lot, oldest first; writes the lots left over."""
+    a = open_analysis(spark, folder, PERIOD)
+    matched = a._keep("lots_to_sales", lambda: mat.lots_to_sales(a.opening, a.tables.purchases, a.tables.sales, a.period.end_date), PERIOD)
+    a._keep("lots_left", lambda: mat.lots_left(matched), PERIOD)
+    return mat.gross_profit_by_month(matched)
+
+
+def _delivered_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Order items with their deliveries; deliveries that match no order go to a table of their own."""
+    names = (ORDERS, DELIVERIES)
+    a = open_analysis(spark, folder, names)
+    a._keep("deliveries_without_order", lambda: mat.deliveries_without_order(a.tables.purchases, a.tables.deliveries), names)
+    return a._keep("delivered_order_items", lambda: mat.delivery_matching(a.tables.purchases, a.tables.deliveries), names)
+
+
+def delivery_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """What arrived, what is missing and what was paid for it, per order item; writes deliveries without an order."""
+    return _delivered_items(spark, folder).drop("received")
+
+
+def vendor_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of ordered units that arrived, and of order items delivered in full, per vendor."""
+    return mat.vendor_fill_rate(_delivered_items(spark, folder))
+
+
+# -- looking ahead ---------------------------------------------------------------------------
+AHEAD = (*PERIOD, DEMAND, VSTORES)
+
+
+def _forecast(a: StockAnalysis) -> DataFrame:
+    return a._keep("demand_forecast", lambda: fc.demand_forecast(a.tables.demand, a.tables.sales, a.opening), (DEMAND, SALES, OPENING))
+
+
+def _projection(a: StockAnalysis) -> DataFrame:
+    """The stock projection, unrounded."""
+
+    def build() -> DataFrame:
+        end = a.period.end_date
+        arrivals = plan.expected_arrivals(snap.lines_on_order(a.purchases, end), a.tables.vendor_stores, end + timedelta(days=1))
+        return plan.stock_projection(a.closing, _forecast(a), arrivals, end)
+
+    return a._keep("stock_projection", build, AHEAD)
+
+
+def stock_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock of each position on the 28 days after the period, from open orders and forecast demand."""
+    rounded = {c: F.round(c, 2) for c in ("shortfall", "projected_stock")}
+    return _projection(open_analysis(spark, folder, AHEAD)).withColumns(rounded)
+
+
+def store_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers of spare units to stores that would run out of an item within a week."""
+    a = open_analysis(spark, folder, AHEAD)
+    return plan.store_transfer_plan(_projection(a), a.closing, a.period.end_date)
+
+
+def forecast_safety_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Safety stock and reorder points from the demand forecast and its error over the last 28 days; writes the table."""
+    names = (*PERIOD, DEMAND)
+    a = open_analysis(spark, folder, names)
+
+    def build() -> DataFrame:
+        errors, known_until = None, a.period.end_date - timedelta(days=plan.HELD_OUT_DAYS)
+        if a.period.start_date <= known_until:
+            past = fc.demand_forecast(a.tables.demand, a.tables.sales, a.opening, plan.HELD_OUT_DAYS, end=known_until)
+            held_out = a.tables.demand.where((F.col("demand_date") > F.lit(known_until)) & (F.col("demand_date") <= F.lit(a.period.end_date)))
+            errors = plan.forecast_errors(past, held_out)
+        return plan.forecast_safety_stock(a.safety, a.lead, _forecast(a), errors)
+
+    return a._keep("forecast_safety_stock", build, names)
+
+
+def reorder_point_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The year's demand replayed with every position reordered at its recommended point, beside what happened."""
+    a = open_analysis(spark, folder, (*PERIOD, DEMAND, ITEMS))
+    fulfilled = ful.fulfil_demand(a.opening, a.purchases, a.tables.demand, a.tables.items)
+    turnover = snap.inventory_turnover(snap.daily_stock(a.exact_ledger, a.period), a.day_sales, a.period)
+    return plan.reorder_point_replay(a.safety, a.opening, a.tables.purchases, a.tables.demand, a.period, fulfilled, turnover)
+
+
 # -- tables kept current by merging daily batches --------------------------------------------
 def incremental_ledger_merge(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every-line stock ledger kept current by merging one batch per recorded day.

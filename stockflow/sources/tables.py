@@ -43,6 +43,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("pay_date", _DT), ("purchase_price", _D), ("quantity", _I),
         ("pay_amount", _D),
     ),
+    "deliveries": _schema(
+        ("delivery_id", _L), ("vendor_number", _I), ("po_number", _L),
+        ("inventory_id", _S), ("delivery_date", _DT), ("quantity", _I),
+    ),
     "store_sales": _schema(
         ("inventory_id", _S), ("item", _S), ("store", _I), ("brand", _I),
         ("sales_quantity", _I), ("sales_price", _D), ("sales_total", _D),
@@ -137,6 +141,7 @@ class StockTables:
     items: DataFrame | None = None
     vendor_stores: DataFrame | None = None
     vendor_brands: DataFrame | None = None
+    deliveries: DataFrame | None = None
 
 
 _FIELD_OF = {
@@ -148,6 +153,7 @@ _FIELD_OF = {
     "item_catalog": "items",
     "vendor_stores": "vendor_stores",
     "vendor_brands": "vendor_brands",
+    "deliveries": "deliveries",
 }
 
 
