@@ -8,8 +8,10 @@ A :class:`MergedTable` lives in one folder:
 * ``merged/through=<day>/``: the table after every batch up to that day.
   A merge reads the previous version and the new batches and writes a new
   version to a new folder, so no job reads and overwrites the same files.
-* ``progress/<day>``: an empty marker created after a merge has
-  committed; the newest one names the last applied batch.
+* ``progress/<day>``: a marker created after a merge has committed; the newest
+  one names the last applied batch. It is written under another name and then
+  renamed, so a marker is either whole or not there. Corrections of a day merged
+  before get markers of their own, ``progress/<day>+<number>``.
 
 A run lists the batches later than the last applied one, oldest first,
 and merges them in runs of at most ``batches_per_merge``. A stop at any
@@ -24,6 +26,7 @@ with data.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
@@ -93,9 +96,17 @@ class MergedTable:
     def _path(self, part: str) -> str:
         return f"{self.root}/{part}"
 
+    def _markers(self) -> dict:
+        """The newest marker of each merge that has committed. One without content belongs to a merge cut short."""
+        newest: dict = {}
+        for name in list_names(self.spark, self._path("progress"), filled=True):
+            tag, _, correction = name.partition("+")
+            newest[_parse_tag(tag)] = max(newest.get(_parse_tag(tag), (-1, "")), (int(correction or 0), name))
+        return {batch: name for batch, (_, name) in newest.items()}
+
     def applied(self) -> list:
         """The last batch of every merge that has committed, in order."""
-        return sorted(_parse_tag(name) for name in list_names(self.spark, self._path("progress")))
+        return sorted(self._markers())
 
     def applied_through(self):
         """The last batch whose merge has committed, or None before the first."""
@@ -110,7 +121,7 @@ class MergedTable:
         return self._version(self.applied_through())
 
     def _manifest(self, through) -> dict:
-        return json.loads(read_text(self.spark, self._path(f"progress/{_tag(through)}")) or "{}")
+        return json.loads(read_text(self.spark, self._path(f"progress/{self._markers()[through]}")))
 
     def _months(self, through) -> dict[str, str]:
         return {m: path for m, path in self._manifest(through).items() if m != CORRECTIONS}
@@ -118,7 +129,8 @@ class MergedTable:
     def _mark(self, through, last, months: dict[str, str], correction: int = 0) -> None:
         """Record the month folders after a merge, and how many corrections they hold."""
         held = 0 if through is None else self._manifest(through).get(CORRECTIONS, 0)
-        mark_done(self.spark, self._path(f"progress/{_tag(last)}"), json.dumps({**months, CORRECTIONS: held + correction}))
+        name = f"{_tag(last)}+{held + correction}" if correction else _tag(last)
+        mark_done(self.spark, self._path(f"progress/{name}"), json.dumps({**months, CORRECTIONS: held + correction}))
 
     def _version(self, through) -> DataFrame | None:
         if through is None:
@@ -194,7 +206,7 @@ class MergedTable:
         if self.month_of is None:
             merged = self.fold(self._version(through), batch)
             merged.write.mode("overwrite").parquet(self._path(f"merged/through={_tag(last)}"))
-            mark_done(self.spark, self._path(f"progress/{_tag(last)}"))
+            mark_done(self.spark, self._path(f"progress/{_tag(last)}"), json.dumps({}))
             return
         self._merge_months(batch, through, last)
 
@@ -246,14 +258,14 @@ def _parse_tag(text: str):
         return int(text)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries of a folder (empty when it does not exist), skipping hidden ones."""
+def list_names(spark: SparkSession, folder: str, filled: bool = False) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist), skipping hidden ones and, if ``filled``, empty files."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    names = [status.getPath().getName() for status in fs.listStatus(path) if not filled or status.getLen() > 0]
     return [n for n in names if not n.startswith(("_", "."))]
 
 
@@ -264,8 +276,21 @@ def _fs(spark: SparkSession, path: str):
 
 
 def mark_done(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create the marker file of a committed merge, holding ``text``; the last step of a merge."""
-    fs, hpath = _fs(spark, path)
+    """Create the marker file of a committed merge, holding ``text``; the last step of a merge.
+
+    A hidden file takes the text first and is then renamed. A marker left empty by a
+    store that copies to rename is written over.
+    """
+    folder, _, name = path.rpartition("/")
+    fs, hidden = _fs(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    _write_text(fs, hidden, text)
+    target = _fs(spark, path)[1]
+    if not fs.rename(hidden, target):
+        _write_text(fs, target, text)
+        fs.delete(hidden, False)
+
+
+def _write_text(fs, hpath, text: str) -> None:
     out = fs.create(hpath, True)
     out.write(bytearray(text.encode()))
     out.close()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pytest
 from compare import diff_rows
 from pyspark.sql import functions as F
 
@@ -194,3 +195,32 @@ def test_lines_that_join_a_merged_day_are_added(spark, tmp_path):
         assert not diff_rows(_rows(result), _rows(led.stock_ledger(opening, orders, sales, dedupe=False)))
         totals = inc.daily_sales_table(spark, str(tmp_path / "sales")).apply(inc.sales_batches(sales))
         assert sum(r["lines"] for r in totals.collect()) == n
+
+
+@pytest.mark.parametrize("stopped", ["before the marker has content", "before the marker has its name"])
+def test_stop_while_writing_a_marker(spark, tmp_path, monkeypatch, stopped):
+    """A merge and then a correction are cut short at their marker; the next run gives the whole table."""
+    day = D(2025, 3, 7)
+    lines = [("A_1", n, float(n), D(2025, 3, n), datetime(2025, 3, n, 9)) for n in range(1, 8)]
+    late = ("A_1", 9, 9.0, D(2025, 3, 2), datetime(2025, 3, 2, 20))  # joins a day merged before
+
+    def run(rows):
+        return inc.daily_sales_table(spark, str(tmp_path / "sales")).apply(inc.sales_batches(_sales(spark, rows)), batches_per_merge=2)
+
+    def cut_short(spark, path, text=""):
+        folder, _, name = path.rpartition("/")
+        cut = path if "content" in stopped else f"{folder}/.{name}.1"
+        inc._write_text(*inc._fs(spark, cut), "" if "content" in stopped else text)
+        raise InterruptedError
+
+    run(lines[:4])
+    for rows in (lines, [*lines, late]):
+        with monkeypatch.context() as stop:
+            stop.setattr(inc, "mark_done", cut_short)
+            with pytest.raises(InterruptedError):
+                run(rows)
+        want = {}
+        for _, units, _, sold, _ in rows:
+            want[sold] = want.get(sold, 0) + units
+        assert {r.sales_date: r.units for r in run(rows).collect()} == want
+    assert inc.daily_sales_table(spark, str(tmp_path / "sales")).applied_through() == day
