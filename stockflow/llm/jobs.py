@@ -111,7 +111,8 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts per kind, a digest of the plain finds, and all spans."""
     docs = _table(spark, folder, "documents")
     spans = private_data.find_private(docs)
-    rank = F.array_position(F.array(*map(F.lit, private_data.KINDS)), F.col("kind"))
+    rank = F.array_position(F.array(*map(F.lit, private_data.ALL_KINDS)), F.col("kind"))
+    plain = ~F.col("learned") & F.col("kind").isin(*private_data.KINDS)
     entry = F.struct(rank.alias("rank"), "start", "end", "kind")
 
     def listed(entries: Column) -> Column:
@@ -119,7 +120,7 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [F.count_if((F.col("kind") == k) & ~F.col("learned")).alias(f"n_{k}") for k in private_data.KINDS]
     found = spans.groupBy("doc_id").agg(
-        *counts, listed(F.collect_list(F.when(~F.col("learned"), entry))).alias("base"), listed(F.collect_list(entry)).alias("spans")
+        *counts, listed(F.collect_list(F.when(plain, entry))).alias("base"), listed(F.collect_list(entry)).alias("spans")
     )
     zero = [F.coalesce(f"n_{k}", F.lit(0)).alias(f"n_{k}") for k in private_data.KINDS]
     return docs.select("doc_id").join(found, "doc_id", "left").select(

@@ -1,12 +1,12 @@
 """Personal data in texts: plain patterns, and identifiers learned from their contexts.
 
-E-mail addresses, IP addresses, card numbers and phone numbers of a strict form
-are found by pattern. They are the seeds of a second search: the words that
-stand before them become lexical patterns, and looser candidates (numbers
-without a plus sign, addresses written with "(at)") are instances of the same
-patterns. Scores pass back and forth between patterns and instances for a few
-rounds. Patterns that are then almost always followed by one kind of data make
-personal data of the loose candidates behind them.
+E-mail addresses, IP addresses, card numbers, phone numbers and random-looking
+keys of a strict form are found by pattern. They are the seeds of a second search:
+the wording around them becomes lexical patterns. Where a pattern nearly always
+holds one kind of data, looser candidates in it (numbers without a plus sign,
+addresses written with "(at)", short strings with digits) are of this kind too.
+What is found so counts as known in the next round, wherever else it stands, and
+leads to new patterns.
 
 Everything runs on built-in functions; a text is read in place and only short
 excerpts around the finds move between tasks.
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.written import written
 
+#: Kinds whose strict form alone defines them, and all kinds.
 KINDS = ("email", "ip", "card", "phone")
+ALL_KINDS = (*KINDS, "secret")
 
 #: Strict forms. The quantifiers never give back what they took, and a match starts where a run of its
 #: characters or the search starts, so that long runs cost no more than one pass.
@@ -28,34 +30,47 @@ STRICT = {
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    # Keys and passwords: at least 16 letters and digits in which these take turns.
+    "secret": r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9]++[A-Za-z]++[0-9])[A-Za-z0-9]{16,}+",
 }
 #: Candidates that count as personal data only behind a learned pattern.
 LOOSE = (
     r"(?<![A-Za-z0-9._+-])(?:[(]?[0-9][0-9().-]*+(?:\x20[0-9(][0-9().-]*+)*+"
-    r"|[A-Za-z0-9._%+-]++\x20?[(\[]at[)\]]\x20?[A-Za-z0-9.-]++)"
+    r"|[A-Za-z0-9._%+-]++\x20?[(\[]at[)\]]\x20?[A-Za-z0-9.-]++"
+    r"|(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{5,}+)"
 )
 #: Digits that a loose number must have.
 LOOSE_DIGITS = 7
-#: Characters before a find that may hold its context.
-CONTEXT = 40
-#: A pattern needs this many different seeds, and this score of at most 1, to find new data.
-LEAST_SEEDS, LEAST_SCORE = 5, 0.8
+#: A pattern needs this many different known instances, and this score of at most 1, to find new data.
+LEAST_KNOWN, LEAST_SCORE = 5, 0.8
 ROUNDS = 3
 
 
 def _finds(text: str, kind: str, pattern: str) -> Column:
-    """All matches of a pattern as structs of kind, order, gap before (length and last characters) and value."""
-    gaps = F.transform(F.split(text, pattern, -1), lambda g: F.struct(F.char_length(g).alias("gap"), F.right(g, F.lit(CONTEXT)).alias("left")))
+    """All matches of a pattern as structs of kind, order, length of the gap before, words before and after, and value."""
+    # Blanks part words; a piece of a gap next to the find may be part of a word, such as an opening quote.
+    gaps = F.transform(F.split(text, pattern, -1), lambda g: F.translate(g, "\n\r\t", "   "))
+    sides = F.transform(gaps, lambda g: F.struct(
+        F.char_length(g).alias("gap"), F.substring_index(g, " ", -3).alias("left"), F.substring_index(g, " ", 2).alias("right")))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.transform(
-        F.arrays_zip(gaps.alias("gap"), values.alias("value")),
+        F.arrays_zip(sides.alias("before"), F.slice(sides, 2, F.size(values)).alias("after"), values.alias("value")),
         lambda p, i: F.struct(
-            F.lit(kind).alias("kind"), i.alias("place"), p["gap"]["gap"].alias("gap"), p["gap"]["left"].alias("left"), p["value"].alias("value")
+            F.lit(kind).alias("kind"), i.alias("place"), p["before"]["gap"].alias("gap"), p["before"]["left"].alias("left"),
+            p["after"]["right"].alias("right"), p["value"].alias("value"),
         ),
     )
     return F.when(F.size(values) > 0, F.slice(pairs, 1, F.size(values)))
 
 
+def _contexts(left: str, right: str) -> Column:
+    """Patterns of a find: one to three pieces of the text before it, and two with what follows. ``*`` stands for the find."""
+    left, right = F.lower(left), F.lower(right)
+    near = F.substring_index(left, " ", -2)
+    patterns = [F.concat(near, F.lit("*"), right), *(F.concat(x, F.lit("*")) for x in (left, near, F.substring_index(left, " ", -1)))]
+    return F.filter(F.array_distinct(F.array(*patterns)), lambda p: F.trim(p) != "*")
+
+
 def _digits(value: str) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -76,16 +91,16 @@ def _holds(kind: Column) -> Column:
         F.when(kind == "ip", F.col("value").rlike(rf"^{part}(?:\.{part}){{3}}$"))
         .when(kind == "card", _luhn("value"))
         .when(kind == "phone", n_digits.between(8, 15))
-        .when(kind == "loose", (n_digits >= LOOSE_DIGITS) | F.contains("value", F.lit("at")))
+        .when(kind == "loose", (n_digits >= LOOSE_DIGITS) | F.col("value").rlike("[A-Za-z]"))
         .otherwise(True)
     )
 
 
 def _mentions(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Finds of every kind with their place in the text and the words before them.
+    """Finds of every kind with their place in the text and the wording around them.
 
     One row per find: row, key, fingerprint of the text, kind, start and end (in
-    characters, end exclusive), ``context`` and ``instance``.
+    characters, end exclusive), ``contexts`` and ``instance``.
     """
     body = docs.select(
         F.monotonically_increasing_id().alias("row"),
@@ -101,52 +116,61 @@ def _mentions(docs: DataFrame, key: str, text: str) -> DataFrame:
     placed = rows.withColumn("end", F.sum(F.col("gap") + length).over(upto)).withColumn("start", F.col("end") - length)
     placed = placed.where(_holds(F.col("kind")))
 
-    # A loose candidate must not touch data of a strict form.
-    strict = F.col("kind") != "loose"
+    # A secret must not touch data of the other kinds, and a loose candidate none of a strict form.
     by_start = Window.partitionBy("row").orderBy("start", "end")
-    before = F.max(F.when(strict, F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.min(F.when(strict, F.col("start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
-    free = (F.coalesce(before, F.lit(0)) <= F.col("start")) & (F.coalesce(after, F.col("end")) >= F.col("end"))
-    return placed.withColumn("free", strict | free).where("free").select(
-        "row", "key", "text_hash", "kind", "start", "end",
-        F.lower(F.regexp_extract("left", r"(\S*\s?)$", 1)).alias("context"),
-        F.xxhash64(F.lower("value")).alias("instance"),
+
+    def free(of: Column) -> Column:
+        before = F.max(F.when(of, F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+        after = F.min(F.when(of, F.col("start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
+        return (F.coalesce(before, F.lit(0)) <= F.col("start")) & (F.coalesce(after, F.col("end")) >= F.col("end"))
+
+    defined, kind = F.col("kind").isin(*KINDS), F.col("kind")
+    placed = placed.withColumn("free", F.when(defined, True).when(kind == "secret", free(defined)).otherwise(free(kind != "loose")))
+    return placed.where("free").select(
+        "row", "key", "text_hash", "kind", "start", "end", _contexts("left", "right").alias("contexts"), F.xxhash64(F.lower("value")).alias("instance")
     )
 
 
 def learned_patterns(mentions: DataFrame) -> DataFrame:
-    """Contexts that reliably announce one kind of data: ``context``, ``kind`` and ``score``.
+    """Contexts that reliably hold one kind of data: ``context``, ``kind`` and ``score``.
 
-    Seeds hold a score of 1 for their kind. Each round, a pattern scores the mean of
-    its instances (with one more at 0), and an unseeded instance the best of its patterns.
+    Seeds are known from the start, with a belief of 1. Each round, a pattern scores
+    the beliefs in its instances of one kind by the number of all its instances
+    (plus one). Loose candidates in good patterns are then known for the next round,
+    with the score of their best pattern.
     """
-    links = written(mentions.where("context != ''").select("context", "instance", "kind").distinct(), "contexts")
-    sizes = links.groupBy("context").agg(F.count_distinct("instance").alias("n"))
-    seeds = links.where("kind != 'loose'").groupBy("context", "kind").agg(F.count("*").alias("seeds"))
-    open_links = links.where("kind = 'loose'").select("context", "instance")
-    patterns = seeds.where(F.col("seeds") >= LEAST_SEEDS).join(sizes, "context")
-    patterns = written(patterns.withColumn("score", F.col("seeds") / (F.col("n") + 1)), "patterns")
-    for _ in range(ROUNDS - 1):
-        instances = open_links.join(patterns, "context").groupBy("instance", "kind").agg(F.max("score").alias("belief"))
-        gained = open_links.join(instances, "instance").groupBy("context", "kind").agg(F.sum("belief").alias("gained"))
-        score = (F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / (F.col("n") + 1)
-        patterns = written(patterns.drop("score").join(gained, ["context", "kind"], "left").withColumn("score", score).drop("gained"), "patterns")
-    return patterns.where(F.col("score") >= LEAST_SCORE).select("context", "kind", "score")
+    links = written(mentions.select(F.explode("contexts").alias("context"), "instance", "kind").distinct(), "contexts")
+    sizes = links.groupBy("context").agg(F.count_distinct("instance").alias("n")).where(F.col("n") >= LEAST_KNOWN)
+    links = written(links.join(sizes, "context"), "patterns")
+    seeds = links.where("kind != 'loose'").select("instance", F.col("kind").alias("known_kind"), F.lit(1.0).alias("belief")).distinct()
+    candidates = links.where("kind = 'loose'").select("context", "instance").distinct()
+    known = seeds
+    for turn in range(ROUNDS):
+        support = links.select("context", "instance", "n").distinct().join(known, "instance").groupBy("context", "known_kind").agg(
+            F.count("*").alias("known"), (F.sum("belief") / (F.max("n") + 1)).alias("score")
+        )
+        patterns = written(support.where((F.col("known") >= LEAST_KNOWN) & (F.col("score") >= LEAST_SCORE)), "good-patterns")
+        if turn < ROUNDS - 1:
+            best = F.max(F.struct("score", "known_kind")).alias("best")
+            found = candidates.join(seeds, "instance", "left_anti").join(patterns, "context").groupBy("instance").agg(best)
+            known = seeds.union(found.select("instance", "best.known_kind", "best.score"))
+    return patterns.select("context", F.col("known_kind").alias("kind"), "score")
 
 
 def find_private(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every span of personal data: row, ``key``, text_hash, kind, start, end and ``learned``.
 
     ``learned`` is true for spans found through their context. ``row`` tells apart
-    rows that repeat a key. Null and empty texts have no spans.
+    rows that repeat a key. Null and empty texts have no spans, and an empty table
+    gives an empty one.
     """
     mentions = written(_mentions(docs, key, text), "mentions")
-    patterns = learned_patterns(mentions).select("context", F.col("kind").alias("learned_kind"))
-    base = mentions.where("kind != 'loose'").select("row", "key", "text_hash", "kind", "start", "end", F.lit(False).alias("learned"))
-    more = mentions.where("kind = 'loose'").join(patterns, "context").select(
-        "row", "key", "text_hash", F.col("learned_kind").alias("kind"), "start", "end", F.lit(True).alias("learned")
-    )
-    return base.union(more).withColumnRenamed("key", key)
+    patterns = learned_patterns(mentions)
+    place = ["row", "key", "text_hash", "start", "end"]
+    base = mentions.where("kind != 'loose'").select(*place, "kind", F.lit(False).alias("learned"))
+    loose = mentions.where("kind = 'loose'").select(*place, F.explode("contexts").alias("context"))
+    more = loose.join(patterns, "context").groupBy(*place).agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
+    return base.union(more.select(*place, "kind", F.lit(True).alias("learned"))).withColumnRenamed("key", key)
 
 
 def mask_private(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -135,11 +135,34 @@ def test_quality_of_odd_tables(spark):
 
 
 def test_learned_patterns_need_one_kind(spark):
-    rows = [("the ", i, k) for i, k in enumerate(["email", "ip", "card", "phone"] * 5)] + [("the ", 99, "loose")]
-    mentions = spark.createDataFrame(rows, "context string, instance long, kind string")
+    rows = [(["the *"], i, k) for i, k in enumerate(["email", "ip", "card", "phone"] * 5)] + [(["the *"], 99, "loose")]
+    mentions = spark.createDataFrame(rows, "contexts array<string>, instance long, kind string")
     assert private_data.learned_patterns(mentions).count() == 0
 
 
+def test_found_identifiers_lead_to_new_patterns(spark):
+    """Made-up numbers: those of a strict form teach "tel:", numbers found there teach "ring", and that finds one more."""
+    rows = [f"tel: +1 212 555 01{i:02d} x" for i in range(80)]
+    rows += [f"tel: 0301 555 01{i:02d} y" for i in range(12)]
+    rows += [f"please ring 0301 555 01{i:02d} z" for i in range(12)] + ["please ring 0999 123 4567 z", "about 0888 123 4567 z"]
+    rows += [f'key = "{i:02d}ab77cd{i:02d}ef55gh"' for i in range(20)] + ['key = "hunter2"', "room hunter2b"]
+    found = {(rows[r.doc_id][r.start : r.end], r.kind, r.learned) for r in private_data.find_private(spark.createDataFrame(list(enumerate(rows)), SCHEMA)).collect()}
+    assert ("0999 123 4567", "phone", True) in found and ("hunter2", "secret", True) in found
+    assert not any(value in ("0888 123 4567", "hunter2b") for value, *_ in found)
+    assert ("00ab77cd00ef55gh", "secret", False) in found
+
+
+def test_private_data_of_odd_tables(spark):
+    """An empty table, and made-up rows that repeat, or repeat a key with another text."""
+    rows = [(1, "a@b.co"), (1, "a@b.co"), (1, "none"), (None, "c@d.eu 10.0.0.1")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert private_data.find_private(docs.limit(0)).count() == 0 and private_data.mask_private(docs.limit(0)).count() == 0
+    assert sorted((r.doc_id or 0, r.kind, r.start) for r in private_data.find_private(docs).collect()) == [
+        (0, "email", 0), (0, "ip", 7), (1, "email", 0), (1, "email", 0)
+    ]
+    assert sorted(r.text for r in private_data.mask_private(docs).collect()) == ["<email>", "<email>", "<email> <ip>", "none"]
+
+
 def test_words_follow_the_ascii_rule():
     text = "Ab1_c-Éx`y{z K"
     assert [w.decode() for w in license_scan.words_of(text)] == re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
