@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from datetime import datetime, timezone
+from hashlib import sha256
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,8 @@ from stockflow.llm import (
     byte_pairs, exact_dedup, hard_negatives, license_scan, near_dedup, packing, private_data, quality_classifier, quality_rules, sharding,
     vector_search, web_archive, word_runs,
 )
-from stockflow.llm.written import new_folder, written
+from stockflow.llm.written import written
+from stockflow.plans.workspace import checkpoint_root
 
 SHARDS = 16
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -36,13 +38,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Put every document into one of 16 shards of nearly equal bytes.
 
     A document's size is its UTF-8 bytes plus one for the separator; a null
-    text has none of its own. ``slot`` is the place in the shard.
+    text has none of its own. ``slot`` is the place in the shard. The slot map of
+    each ``folder`` is kept in the shared folder, so a later run moves few rows.
     """
     text = F.coalesce("text", F.lit(""))
     sizes = _table(spark, folder, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
     )
-    rows = sharding.shard_rows(written(sizes, "sizes"), "doc_id", "size", SHARDS, new_folder(spark, "slot-map"))
+    maps = f"{checkpoint_root(spark)}/slot-maps/{sha256(folder.encode()).hexdigest()[:16]}"
+    rows = sharding.shard_rows(written(sizes, "sizes"), "doc_id", "size", SHARDS, maps)
     return rows.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",

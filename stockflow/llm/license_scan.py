@@ -1,6 +1,6 @@
 """Licence wording found by templates with markup.
 
-A template is a line of words. ``[...]`` marks words that may be left out and
+A template is a line of words, from a short phrase to a whole licence. ``[...]`` marks words that may be left out and
 ``{n}`` a place where up to n words of any kind may stand, such as a name. Each
 template is compiled into an automaton over words; a text has the licence where
 the automaton accepts, that is, where all mandatory words stand exactly.
@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.license_texts import WHOLE_TEXTS
+
 #: Phrases that name a licence by themselves.
 PHRASES = (
     ("under the mit license", "mit"),
@@ -39,6 +41,7 @@ TEMPLATES = (
     ("cc-by-nc", "licensed under [the] cc by nc [4 0]"),
     ("cc0", "dedicated to the public domain {6} cc0"),
     ("all-rights-reserved", "all rights reserved"),
+    *WHOLE_TEXTS,
 )
 
 #: Lower-cases A-Z and turns every other ASCII character but a-z and 0-9 into a blank.
@@ -115,9 +118,10 @@ def find_phrases(words: Sequence[bytes], phrases: Sequence[tuple[str, str]]) ->
     found, joined = [], b" " + b" ".join(words) + b" "
     for phrase, label in phrases:
         wanted = b" " + phrase.encode() + b" "
-        at = joined.find(wanted)
+        at, start, counted = joined.find(wanted), 0, 0
         while at >= 0:
-            start = joined.count(b" ", 0, at)
+            start += joined.count(b" ", counted, at)
+            counted = at
             found.append((start, start + phrase.count(" ") + 1, label))
             at = joined.find(wanted, at + 1)
     return found
@@ -149,6 +153,7 @@ def scan_licenses(
     ``phrases`` and ``templates`` are arrays of (start, end, label) in words,
     end exclusive, in order; ``covered`` is how many words lie in either. Null
     and empty texts have no words. A template must begin with a mandatory word.
+    Rows that repeat a key are scanned one by one; an empty table gives an empty one.
     """
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

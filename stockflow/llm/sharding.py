@@ -16,6 +16,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockflow.plans.incremental import list_names
+from stockflow.plans.workspace import path_exists
+
 SLOTS = 4096
 
 
@@ -55,9 +58,9 @@ def rebalance(owners: np.ndarray, slot_bytes: np.ndarray, shards: int) -> np.nda
 
 
 def save_map(spark: SparkSession, folder: str, version: int, owners: np.ndarray) -> None:
-    """Store a map as version ``version`` below ``folder``; a version is written once and never altered."""
+    """Store a map as version ``version`` below ``folder``; a finished version is never altered."""
     rows = [(slot, int(shard)) for slot, shard in enumerate(owners)]
-    spark.createDataFrame(rows, "slot int, shard int").coalesce(1).write.parquet(f"{folder}/version={version}")
+    spark.createDataFrame(rows, "slot int, shard int").coalesce(1).write.mode("overwrite").parquet(f"{folder}/version={version}")
 
 
 def load_map(spark: SparkSession, folder: str, version: int) -> np.ndarray:
@@ -69,15 +72,23 @@ def load_map(spark: SparkSession, folder: str, version: int) -> np.ndarray:
     return owners
 
 
+def stored_version(spark: SparkSession, folder: str) -> int:
+    """The newest version stored below ``folder``; 0 before the first."""
+    names = list_names(spark, folder)
+    return max((int(n.removeprefix("version=")) for n in names if path_exists(spark, f"{folder}/{n}/_SUCCESS")), default=0)
+
+
 def shard_rows(rows: DataFrame, key: str, size: str, shards: int, folder: str, slots: int = SLOTS) -> DataFrame:
     """Deal ``rows`` into ``shards`` shards of almost equal total ``size``.
 
     ``rows`` should be narrow or written, as it is read twice. Adds
     ``virtual_slot``, ``shard`` and ``place``, the row's position in its shard,
-    gapless from 0. Stores the even first map (version 1) and the rebalanced
-    one (version 2) below ``folder``. Only the totals of the slots reach the
-    driver: ``slots`` rows, whatever the size of the data. Null sizes count 0.
-    Columns of ``rows`` that have the name of an added one are replaced.
+    gapless from 0. The newest map stored below ``folder`` is edited where the
+    bytes have shifted or ``shards`` has grown, and stored as the next version; the
+    first one deals the slots in turn. So later calls move few rows. Shards can't
+    become fewer. Only the totals of the slots reach the driver: ``slots`` rows,
+    whatever the size of the data. Null sizes count 0. Columns of ``rows`` that
+    have the name of an added one are replaced. An empty table gives an empty one.
     """
     spark = rows.sparkSession
     rows = rows.drop("shard", "place", "first_place").withColumn("virtual_slot", slot_of(key, slots))
@@ -86,10 +97,16 @@ def shard_rows(rows: DataFrame, key: str, size: str, shards: int, folder: str, s
     for slot, n_bytes, n in totals.collect():
         slot_bytes[slot], slot_rows[slot] = n_bytes, n
 
-    first = even_map(shards, slots)
-    save_map(spark, folder, 1, first)
-    save_map(spark, folder, 2, rebalance(first, slot_bytes, shards))
-    owners = load_map(spark, folder, 2)
+    version = stored_version(spark, folder)
+    if not version:
+        version = 1
+        save_map(spark, folder, version, even_map(shards, slots))
+    stored = load_map(spark, folder, version)
+    if len(stored) != slots or stored.max() >= shards:
+        raise ValueError(f"the map in {folder} has {len(stored)} slots and {stored.max() + 1} shards")
+    owners = rebalance(stored, slot_bytes, shards)
+    if (owners != stored).any():
+        save_map(spark, folder, version + 1, owners)
 
     order = np.argsort(owners, kind="stable")
     before = np.cumsum(slot_rows[order]) - slot_rows[order]

@@ -3,7 +3,7 @@
 Vectors are quantised to integers. A block of rows stores each dimension as bit
 slices: one bitmap over the rows per binary digit. The inner products of a query
 with all rows of the block are sums of shifted slices, computed with bitmap
-arithmetic. The best rows are then selected from the most significant slice of
+arithmetic. The slices of each block are built and written once. The best rows are then selected from the most significant slice of
 the sum downward, and rows that tie at the boundary are settled by their ids.
 """
 
@@ -25,7 +25,7 @@ BLOCK_ROWS, QUERY_ROWS = 32_768, 128
 
 def quantised(vector: str, scale: int = SCALE) -> Column:
     """floor(scale * x) of every component x."""
-    return F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("int"))
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
 
 
 def usable(vector: str) -> Column:
@@ -43,20 +43,27 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return out
 
 
+def digits_of(values: np.ndarray) -> int:
+    """Binary digits that hold all values once half their range is added."""
+    return int(np.abs(values).max(initial=0)).bit_length() + 1
+
+
+def slices_of(values: np.ndarray, digits: int) -> bytes:
+    """For each dimension and digit, a bitmap over the rows, in 64-bit words."""
+    shifted = np.zeros((values.shape[1], -(-len(values) // 64) * 64), dtype=np.int64)
+    shifted[:, : len(values)] = values.T + (1 << (digits - 1))
+    return np.stack([np.packbits((shifted >> d & 1).astype(np.uint8), axis=1, bitorder="little") for d in range(digits)], axis=1).tobytes()
+
+
 class BitSlices:
-    """Bit slices of a block of integer vectors."""
-
-    def __init__(self, values: np.ndarray):
-        self.n = len(values)
-        self.digits = int(np.abs(values).max(initial=0)).bit_length() + 1
-        self.offset = 1 << (self.digits - 1)
-        words = -(-self.n // 64)
-        shifted = np.zeros((values.shape[1], words * 64), dtype=np.int64)
-        shifted[:, : self.n] = values.T + self.offset
-        slices = [np.packbits((shifted >> d & 1).astype(np.uint8), axis=1, bitorder="little") for d in range(self.digits)]
-        plain = np.stack(slices, axis=1).view(np.uint64)
+    """Bit slices of a block of ``n`` integer vectors."""
+
+    def __init__(self, n: int, digits: int, slices: bytes):
+        self.n, self.digits, self.offset = n, digits, 1 << (digits - 1)
+        words = -(-n // 64)
+        plain = np.frombuffer(slices, dtype=np.uint64).reshape(-1, digits, words) if words else np.zeros((0, digits, 0), dtype=np.uint64)
         self.slices = np.stack([plain, ~plain])  # the complement stands for negative weights
-        self.rows = np.packbits(np.arange(words * 64) < self.n, bitorder="little").view(np.uint64)
+        self.rows = np.packbits(np.arange(words * 64) < n, bitorder="little").view(np.uint64)
 
     def inner_products(self, query: np.ndarray) -> tuple[np.ndarray, int]:
         """Slices of (inner product - base) for all rows, least significant first, and base."""
@@ -82,7 +89,7 @@ class BitSlices:
                 bits = bits[:1] ^ bits[1:]
             sums.append(bits[0] if len(bits) else np.zeros(len(self.rows), dtype=np.uint64))
             carried = np.concatenate(carries)
-        base = -self.offset * int(query.sum()) - ((1 << self.digits) - 1) * int(weights[query < 0].sum())
+        base = -self.offset * sum(map(int, query)) - ((1 << self.digits) - 1) * sum(map(int, weights[query < 0]))
         return np.array(sums), base
 
     def best(self, sums: np.ndarray, k: int, ids: np.ndarray, left_out: int) -> np.ndarray:
@@ -105,10 +112,11 @@ class BitSlices:
         return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
 
     @staticmethod
-    def values(sums: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The numbers that stand in the slices at some places."""
-        bits = sums[:, places >> 6] >> (places & 63).astype(np.uint64) & np.uint64(1)
-        return (bits.astype(np.int64) << np.arange(len(sums))[:, None]).sum(axis=0)
+    def values(sums: np.ndarray, places: np.ndarray, base: int) -> np.ndarray:
+        """The numbers that stand in the slices at some places, plus ``base``; exact where the result fits in 64 bits."""
+        bits = sums[:64, places >> 6] >> (places & 63).astype(np.uint64) & np.uint64(1)
+        total = (bits << np.arange(len(bits), dtype=np.uint64)[:, None]).sum(axis=0, dtype=np.uint64)
+        return (total + np.uint64(base % 2**64)).view(np.int64)
 
 
 def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -117,8 +125,9 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "v
     Every row but the query's own is a candidate; ties go to the smaller key.
     Vectors that are null or hold null or non-finite components, and rows with a
     null key, take no part. Shorter vectors count as filled up with zeros. Rows
-    that repeat a key are separate candidates. Each block of rows meets each group
-    of queries in a task of its own.
+    that repeat a key are separate candidates. Components up to 2^52 / 1024 and
+    scores that fit in 64 bits are exact. An empty table gives an empty one. Each
+    block of rows meets each group of queries in a task of its own.
     """
     rows = written(
         vectors.where(F.col(key).isNotNull() & usable(vector)).select(
@@ -135,18 +144,24 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "v
     def dealt(n: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
 
-    indexed = rows.select("id", "ints", dealt(blocks).alias("block")).withColumn("group", every(groups))
+    def build(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        values = _matrix(block["ints"])
+        digits = digits_of(values)
+        return pd.DataFrame({"block": key, "ids": [block["id"].to_numpy()], "digits": [digits], "slices": [slices_of(values, digits)]})
+
+    index = rows.select("id", "ints", dealt(blocks).alias("block")).groupBy("block").applyInPandas(
+        build, "block int, ids array<bigint>, digits int, slices binary")
+    indexed = written(index, "bit-slices").withColumn("group", every(groups))
     asked = rows.where("asks").select("id", "ints", dealt(groups).alias("group")).withColumn("block", every(blocks))
 
     def search(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = [np.zeros((0, 3), dtype=np.int64)]
-        if len(block):
-            ids, index = block["id"].to_numpy(), BitSlices(_matrix(block["ints"]))
+        for ids, digits, slices in zip(block["ids"], block["digits"], block["slices"]):
+            part = BitSlices(len(ids), digits, slices)
             for query_id, query in zip(queries["id"], queries["ints"]):
-                sums, base = index.inner_products(np.asarray(query, dtype=np.int64))
-                places = index.best(sums, k, ids, query_id)
-                scores = BitSlices.values(sums, places) + base
-                found.append(np.column_stack([np.full(len(places), query_id), ids[places], scores]))
+                sums, base = part.inner_products(np.asarray(query, dtype=np.int64))
+                places = part.best(sums, k, ids, query_id)
+                found.append(np.column_stack([np.full(len(places), query_id), ids[places], BitSlices.values(sums, places, base)]))
         return pd.DataFrame(np.concatenate(found), columns=["query_id", "id", "score"])
 
     parts = (

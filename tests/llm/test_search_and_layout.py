@@ -24,6 +24,16 @@ def test_top_matches(spark):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_large_components_and_repeated_keys(spark):
+    rows = [(1, [3e7, 1.0], "x"), (2, [1.0, -1e9], "x"), (3, [0.5, 2.0], "x"), (3, [0.5, 2.0], "x"), (None, [1.0, 1.0], "x")]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string")
+    found = {tuple(r) for r in vector_search.top_matches(vectors, F.col("vec_id") == 3).collect()}
+    ints = {i: [int(np.floor(1024 * x)) for x in v] for i, v, _ in rows if i}
+    scores = {i: sum(a * b for a, b in zip(ints[3], ints[i])) for i in (1, 2)}
+    assert {(3, i, s) for _, _, i, s in found} == {(3, i, s) for i, s in scores.items()}
+    assert vector_search.top_matches(vectors.limit(0), F.lit(True)).count() == 0
+
+
 def test_shards_are_even_and_gapless(spark, tmp_path):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 97 + 1).alias("size"), F.lit("x").alias("shard"))
     found = sharding.shard_rows(rows, "doc_id", "size", 7, str(tmp_path)).toPandas()
@@ -34,6 +44,22 @@ def test_shards_are_even_and_gapless(spark, tmp_path):
     first, second = (sharding.load_map(spark, str(tmp_path), v) for v in (1, 2))
     assert (first == sharding.even_map(7)).all() and (first != second).mean() < 0.2
 
+    # The same rows leave the stored map as it is; one shard more takes its share from the others.
+    again = sharding.shard_rows(rows, "doc_id", "size", 7, str(tmp_path)).toPandas()
+    assert sharding.stored_version(spark, str(tmp_path)) == 2 and again.equals(found)
+    grown = sharding.shard_rows(rows, "doc_id", "size", 8, str(tmp_path)).toPandas()
+    both = found.merge(grown, on="doc_id")
+    assert sharding.stored_version(spark, str(tmp_path)) == 3 and (both["shard_x"] != both["shard_y"]).mean() < 0.2
+    totals = grown.groupby("shard")["size"].sum()
+    assert len(totals) == 8 and totals.max() - totals.min() <= 2
+
+
+def test_shards_of_odd_tables(spark, tmp_path):
+    rows = spark.createDataFrame([(None, 5), (None, None), (1, 7), (1, 7)], "doc_id long, size long")
+    assert sharding.shard_rows(rows.limit(0), "doc_id", "size", 3, str(tmp_path / "empty")).count() == 0
+    found = sharding.shard_rows(rows, "doc_id", "size", 2, str(tmp_path / "odd")).collect()
+    assert len(found) == 4 and len({r.shard for r in found if r.doc_id is None}) == 1
+
 
 def test_added_shards_take_slots_from_others():
     sizes = np.arange(1, 401)

@@ -91,6 +91,35 @@ def test_license_scan(spark):
     ]
 
 
+MIT = """Copyright (c) 2020 Jo Doe
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL JO DOE BE LIABLE
+FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR
+IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+
+def test_whole_licences(spark):
+    """A whole text counts only if every mandatory word is there; names may differ, and each template accepts its own words."""
+    texts = [MIT, MIT.replace("free of charge", "for a fee"), f"# {MIT}\n{MIT}", ("under the MIT license " * 20_000)]
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), SCHEMA), templates=license_scan.WHOLE_TEXTS)
+    rows = {r.doc_id: r for r in found.collect()}
+    assert [len(rows[i].templates) for i in range(4)] == [1, 0, 2, 0] and rows[0].templates[0].end == rows[0].n_words
+    assert len(rows[3].phrases) == 20_000 and rows[3].phrases[-1].start == 4 * 19_999
+    for label, template in license_scan.WHOLE_TEXTS:
+        words = re.sub(r"[\[\]]|\{\d+\}", " ", template).encode().split()
+        assert license_scan.find_templates(words, ((label, template),)) == [(0, len(words), label)]
+    assert license_scan.scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
 def private_docs() -> list[tuple[int, str | None]]:
     """Made-up contact data: strict numbers behind "tel:" teach the pattern that finds loose ones."""
     rows = [f"write to user{i}@mail.example.com or tel: +1 212 555 01{i:02d} now" for i in range(20)]
