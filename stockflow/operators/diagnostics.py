@@ -137,14 +137,14 @@ def lead_time_density(purchases: DataFrame, grid: Sequence[float] = DEFAULT_GRID
     return summed.select("vendor_number", "store", F.col("x").alias("lead_time"), density.alias("density"))
 
 
-def order_ratio(purchases: DataFrame, policy: DataFrame, daily: DataFrame, period) -> DataFrame:
+def order_ratio(purchases: DataFrame, policy: DataFrame, on_order: DataFrame, period) -> DataFrame:
     """End-of-day stock on the order date over the vendor's reorder level, per line.
 
-    Rounded to 2 places half to even; NULL outside the period, when stock or
+    ``on_order`` holds the stock on each order date. Rounded to 2 places half to even; NULL outside the period, when stock or
     level is missing, or when the level is 0.
     """
     inside = F.col("po_date").between(F.lit(period.start_date), F.lit(period.end_date))
-    stock = daily.select(ID, F.col("date").alias("po_date"), "stock")
+    stock = on_order.where(inside).select(ID, "po_date", F.col("current_stock").alias("stock"))
     rows = (
         purchases.select(ID, "item", "store", "vendor_number", "po_number", "po_date")
         .join(policy.select("item", "store", "vendor_number", "reorder_level"), ["item", "store", "vendor_number"],
@@ -156,10 +156,10 @@ def order_ratio(purchases: DataFrame, policy: DataFrame, daily: DataFrame, perio
                        ratio.alias("order_ratio"))
 
 
-def zero_stock_share(daily: DataFrame, opening: DataFrame) -> DataFrame:
+def zero_stock_share(spans: DataFrame, opening: DataFrame) -> DataFrame:
     """Fraction of days each item closed at zero stock in each store."""
-    per_id = daily.groupBy(ID).agg(
-        F.count_if(F.col("stock") == 0).alias("_zero"), F.count(F.lit(1)).alias("_days")
+    per_id = spans.groupBy(ID).agg(
+        F.sum(F.when(F.col("stock") == 0, F.col("days")).otherwise(0)).alias("_zero"), F.sum("days").alias("_days")
     )
     return (
         per_id.join(opening.select(ID, "item", "store"), ID, "inner")

@@ -40,16 +40,16 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     """Sales lines reduced to one row per position and sales day.
 
     Exact repeats of a line count once. Columns: inventory_id, sales_date,
-    lines, units, distinct_units (sum of the day's distinct quantities, the
-    set rule), squared_units (sum of squared line quantities) and revenue
-    (sum of sales_total as recorded).
+    lines, units, quantities (the day's distinct line quantities, for the set
+    rule), squared_units (sum of squared line quantities) and revenue (sum of
+    sales_total as recorded).
     """
     lines = sales.dropDuplicates()
     q = F.col("sales_quantity").cast("long")
     return lines.groupBy(ID, "sales_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(q).alias("units"),
-        F.sum_distinct(q).alias("distinct_units"),
+        F.collect_set(q).alias("quantities"),
         F.sum(q * q).alias("squared_units"),
         F.sum("sales_total").alias("revenue"),
     )
@@ -91,18 +91,12 @@ def ledger_table(opening: DataFrame, purchases: DataFrame, day_sales: DataFrame)
             ID, F.col("receiving_date").alias("date"), F.col("quantity").cast("long").alias("q")
         )
     )
-    inflow = inflow.select(ID, "date", "q", F.lit(None).cast("long").alias("s_set"),
-                           F.lit(None).cast("long").alias("s_all"))
-    outflow = day_sales.select(
-        ID,
-        F.col("sales_date").alias("date"),
-        F.lit(None).cast("long").alias("q"),
-        (-F.col("distinct_units")).alias("s_set"),
-        (-F.col("units")).alias("s_all"),
+    # One row per distinct quantity for the set rule; the first of them also carries the day's total.
+    outflow = day_sales.select(ID, F.col("sales_date").alias("date"), F.posexplode("quantities").alias("_place", "_q"), "units").select(
+        ID, "date", (-F.col("_q")).alias("q"), F.when(F.col("_place") == 0, -F.col("units")).alias("total")
     )
-    daily = inflow.unionByName(outflow).groupBy(ID, "date").agg(
-        (F.coalesce(F.sum_distinct("q"), F.lit(0)) + F.coalesce(F.sum("s_set"), F.lit(0))).alias("quantity"),
-        (F.coalesce(F.sum("q"), F.lit(0)) + F.coalesce(F.sum("s_all"), F.lit(0))).alias("exact_quantity"),
+    daily = inflow.withColumn("total", F.col("q")).unionByName(outflow).groupBy(ID, "date").agg(
+        F.sum_distinct("q").alias("quantity"), F.sum("total").alias("exact_quantity")
     )
     return daily.select(
         ID,

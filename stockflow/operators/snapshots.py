@@ -18,25 +18,28 @@ from stockflow.operators.ledger import Period
 ID = "inventory_id"
 
 
-def daily_stock(ledger: DataFrame, period: Period) -> DataFrame:
-    """End-of-day stock of every position on every day of the period.
+def stock_spans(ledger: DataFrame, period: Period) -> DataFrame:
+    """The stretches of the period over which each position's end-of-day stock stays the same.
 
-    Each ledger row holds until the day before the position's next ledger
-    row, so it is expanded over that range only (cut to the period);
-    ledger rows after the period end are ignored. Days before a position's
-    first ledger row have no row.
+    Each ledger row holds until the day before the position's next ledger row (cut
+    to the period); ledger rows after the period end are ignored. Days before a
+    position's first ledger row are in no span. Columns: inventory_id, first_day,
+    last_day, days, stock.
     """
     start, end = F.lit(period.start_date), F.lit(period.end_date)
     following = Window.partitionBy(ID).orderBy("date")
     spans = ledger.where(F.col("date") <= end).select(
         ID,
-        F.greatest(F.col("date"), start).alias("_from"),
-        F.least(F.coalesce(F.date_sub(F.lead("date").over(following), 1), end), end).alias("_to"),
+        F.greatest(F.col("date"), start).alias("first_day"),
+        F.least(F.coalesce(F.date_sub(F.lead("date").over(following), 1), end), end).alias("last_day"),
         F.col("current_stock").alias("stock"),
     )
-    return spans.where(F.col("_from") <= F.col("_to")).select(
-        ID, F.explode(F.sequence("_from", "_to")).alias("date"), "stock"
-    )
+    return spans.where(F.col("first_day") <= F.col("last_day")).withColumn("days", F.datediff("last_day", "first_day") + 1)
+
+
+def daily_stock(ledger: DataFrame, period: Period) -> DataFrame:
+    """End-of-day stock of every position on every day of the period."""
+    return stock_spans(ledger, period).select(ID, F.explode(F.sequence("first_day", "last_day")).alias("date"), "stock")
 
 
 def latest_balance(ledger: DataFrame, as_of: date) -> DataFrame:
@@ -116,35 +119,32 @@ def reorder_candidates(snapshot: DataFrame, policy: DataFrame, purchases: DataFr
     )
 
 
-def days_awaiting_delivery(daily: DataFrame, purchases: DataFrame) -> DataFrame:
+def days_awaiting_delivery(spans: DataFrame, purchases: DataFrame) -> DataFrame:
     """Days at zero stock on which the position had at least one order open.
 
     An order is open from po_date through receiving_date (for ever if not
-    received). Instead of joining every zero day to every order, each order
-    adds +1 on its po_date and -1 the day after its receipt; a running sum
-    per position, events before days on the same date, counts the orders
-    open on each day.
+    received). Orders and empty ``spans`` both add 1 on their first day and take it
+    off after their last. Between two such days nothing changes, so a running sum
+    over them is enough to count the days on which both are above zero.
     """
-    orders = purchases.where(
-        F.col("receiving_date").isNull() | (F.col("receiving_date") >= F.col("po_date"))
-    )
-    opens = orders.select(ID, F.col("po_date").alias("date"), F.lit(1).alias("delta"))
-    closes = orders.where(F.col("receiving_date").isNotNull()).select(
-        ID, F.date_add("receiving_date", 1).alias("date"), F.lit(-1).alias("delta")
-    )
-    changes = opens.unionByName(closes).groupBy(ID, "date").agg(F.sum("delta").alias("delta"))
-    zero_days = daily.where(F.col("stock") == 0).select(ID, "date", F.lit(None).cast("long").alias("delta"))
-    sweep = Window.partitionBy(ID).orderBy("date", F.col("delta").asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    counted = changes.unionByName(zero_days).select(
-        ID, "delta", F.sum(F.coalesce("delta", F.lit(0))).over(sweep).alias("_open")
-    )
-    return (
-        counted.where(F.col("delta").isNull() & (F.col("_open") > 0))
-        .groupBy(ID)
-        .agg(F.count(F.lit(1)).alias("days"))
+    orders = purchases.where(F.col("receiving_date").isNull() | (F.col("receiving_date") >= F.col("po_date")))
+    empty = spans.where(F.col("stock") == 0)
+
+    def steps(rows: DataFrame, first: str, last: str, column: str) -> DataFrame:
+        begun = rows.select(ID, F.col(first).alias("date"), F.lit(1).alias(column))
+        ended = rows.where(F.col(last).isNotNull()).select(ID, F.date_add(last, 1).alias("date"), F.lit(-1).alias(column))
+        return begun.unionByName(ended)
+
+    changes = steps(orders, "po_date", "receiving_date", "open").unionByName(
+        steps(empty, "first_day", "last_day", "empty"), allowMissingColumns=True
+    ).groupBy(ID, "date").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("open", "empty")))
+    in_order = Window.partitionBy(ID).orderBy("date")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    between = changes.select(
+        ID, F.datediff(F.lead("date").over(in_order), "date").alias("days"),
+        *(F.sum(c).over(so_far).alias(c) for c in ("open", "empty")),
     )
+    return between.where((F.col("open") > 0) & (F.col("empty") > 0)).groupBy(ID).agg(F.sum("days").alias("days"))
 
 
 def orders_at_zero_stock(on_order: DataFrame) -> DataFrame:
@@ -175,6 +175,22 @@ def stock_valuation(closing: DataFrame) -> DataFrame:
     )
 
 
+def stock_valuation_by_brand(closing: DataFrame, stockouts: DataFrame) -> DataFrame:
+    """Counted closing stock per brand and store, and the part of it in positions that had run out before.
+
+    ``stockouts`` holds the number of stockouts per position.
+    """
+    value, had = F.col("onhand") * F.col("price"), F.col("num_stockouts").isNotNull()
+    return closing.join(stockouts, ID, "left").groupBy("brand", "store").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.sum(F.col("onhand").cast("long")).alias("units"),
+        F.sum(value).alias("stock_value"),
+        F.count_if(had).alias("stockout_positions"),
+        F.sum(F.when(had, value).otherwise(0.0)).alias("stockout_value"),
+        F.coalesce(F.sum("num_stockouts"), F.lit(0)).alias("stockouts"),
+    )
+
+
 def lines_on_order(purchases: DataFrame, end_date: date) -> DataFrame:
     """Lines ordered by ``end_date`` and not received by then."""
     d = F.lit(end_date)
@@ -190,9 +206,9 @@ def open_orders_at(purchases: DataFrame, end_date: date) -> DataFrame:
     )
 
 
-def inventory_turnover(daily: DataFrame, day_sales: DataFrame, period: Period) -> DataFrame:
+def inventory_turnover(spans: DataFrame, day_sales: DataFrame, period: Period) -> DataFrame:
     """Units sold in the period over average end-of-day stock, per position."""
-    stock = daily.groupBy(ID).agg(F.avg("stock").alias("avg_stock"))
+    stock = spans.groupBy(ID).agg((F.sum(F.col("stock") * F.col("days")) / F.sum("days")).alias("avg_stock"))
     sold = (
         day_sales.where(F.col("sales_date").between(F.lit(period.start_date), F.lit(period.end_date)))
         .groupBy(ID)

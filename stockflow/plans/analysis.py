@@ -305,6 +305,10 @@ class StockAnalysis:
         for view in views:
             spark.catalog.dropTempView(view)
 
+    def release(self) -> dict[str, int]:
+        """Delete the tables this analysis has written, unless another one uses them (see :meth:`Workspace.release`)."""
+        return {} if self.workspace is None else self.workspace.release()
+
     def totals(self) -> DataFrame:
         """Headline totals over the classified positions."""
         return prof.profit_totals(self.abc)

@@ -9,12 +9,14 @@ the same folder computes the ledger, episodes and classes only once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.operators import audit as aud
 from stockflow.operators import classes as cls_ops
 from stockflow.operators import diagnostics as dx
 from stockflow.operators import forecast as fc
@@ -29,12 +31,13 @@ from stockflow.operators import sales as sal
 from stockflow.operators import snapshots as snap
 from stockflow.operators import stockouts as sto
 from stockflow.operators import supply as sup
+from stockflow.operators import timeline as tl
 from stockflow.operators import vendors as ven
 from stockflow.plans import incremental as inc
 from stockflow.plans.analysis import PERIOD, STOCK, StockAnalysis
 from stockflow.plans.workspace import Workspace, path_exists
 from stockflow.sources import ingest as ing
-from stockflow.sources.tables import SCHEMAS, load_tables, table_path
+from stockflow.sources.tables import SCHEMAS, load_tables, read_csv, table_path
 
 ID = "inventory_id"
 
@@ -178,14 +181,9 @@ def abc_classify(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stockout_profit_abc(spark: SparkSession, folder: str) -> DataFrame:
-    """First half of the analysis: ledger, episodes, loss and classes, all written.
-
-    The headline totals are the sums of profit and adjusted_profit over the
-    returned rows (see ``full_stock_analysis``).
-    """
+    """First half of the analysis: ledger, episodes, classes and the total profits, all written; returns the classes."""
     a = open_analysis(spark, folder, PERIOD)
-    for written in (a.ledger_table, a.episodes):
-        written.schema  # the ledger and episodes are written before the classes
+    a._keep("profit_totals", a.totals, PERIOD)  # builds on the ledger, episodes and classes, which are written first
     return a.abc
 
 
@@ -295,6 +293,19 @@ def full_stock_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return open_analysis(spark, folder, PERIOD).run_all()
 
 
+def free_derived_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole analysis in a workspace of its own, then free its derived tables.
+
+    Only the headline totals are kept, since no later step needs the rest. Returns
+    a row per freed table with its bytes.
+    """
+    shared = Workspace.for_folder(spark, folder, PERIOD)
+    own = StockAnalysis(load_tables(spark, folder, PERIOD), Workspace(spark, f"{shared.root}/run-{uuid.uuid4().hex}", shared.sources))
+    totals = own.run_all().collect()
+    shared.table("freed_analysis_totals", lambda: spark.createDataFrame(totals, own.totals().schema), PERIOD)
+    return spark.createDataFrame(sorted(own.release().items()), "table_name string, freed_bytes long")
+
+
 # -- vendors ---------------------------------------------------------------------------------
 def vendor_payment_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines, days to invoice and to payment, and unpaid share per vendor."""
@@ -349,7 +360,7 @@ def reorder_candidates(spark: SparkSession, folder: str, as_of: date | None = No
 def days_awaiting_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Days each position sat at zero stock with an order already open."""
     a = open_analysis(spark, folder, PERIOD)
-    return snap.days_awaiting_delivery(snap.daily_stock(a.exact_ledger, a.period), a.purchases)
+    return snap.days_awaiting_delivery(snap.stock_spans(a.exact_ledger, a.period), a.purchases)
 
 
 def orders_at_zero_stock(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,6 +380,21 @@ def stock_valuation(spark: SparkSession, folder: str) -> DataFrame:
     return snap.stock_valuation(t.closing)
 
 
+def stock_valuation_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Closing stock value at cost per brand and store, and the value tied up in positions that had stockouts."""
+    a = open_analysis(spark, folder, PERIOD)
+    return snap.stock_valuation_by_brand(a.closing, a.stockout_counts)
+
+
+def cross_table_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Nine checks that the tables fit together, with rows tested and failed; writes the failing rows."""
+    names = (*PERIOD, DEMAND, ITEMS, VSTORES, VBRANDS, DELIVERIES)
+    a = open_analysis(spark, folder, names)
+    rows = aud.audited_rows(a.tables, eligible_vendors(spark, folder), snap.stock_spans(a.exact_ledger, a.period), a.day_sales)
+    a._keep("audit_failures", lambda: rows.where(~F.col("passed")).select("check", "row"), names)
+    return aud.audit_totals(rows)
+
+
 def open_orders_at_period_end(spark: SparkSession, folder: str) -> DataFrame:
     """Units ordered but not received by the period end, per position."""
     a = open_analysis(spark, folder, (ORDERS, CLOSING))
@@ -379,7 +405,7 @@ def open_orders_at_period_end(spark: SparkSession, folder: str) -> DataFrame:
 def inventory_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Units sold in the period over average end-of-day stock, per position."""
     a = open_analysis(spark, folder, PERIOD)
-    return snap.inventory_turnover(snap.daily_stock(a.exact_ledger, a.period), a.day_sales, a.period)
+    return snap.inventory_turnover(snap.stock_spans(a.exact_ledger, a.period), a.day_sales, a.period)
 
 
 # -- supply network and demand replay ------------------------------------------------------
@@ -470,7 +496,7 @@ def order_ratio(spark: SparkSession, folder: str) -> DataFrame:
     policy = sup.reorder_policy(
         lines.select("item", "store", "vendor_number").distinct(), a.tables.items, a.tables.vendor_stores
     )
-    return dx.order_ratio(lines, policy, snap.daily_stock(a.exact_ledger, a.period), a.period)
+    return dx.order_ratio(lines, policy, tl.stock_on_order_date(a.exact_ledger, lines), a.period)
 
 
 def order_ratio_histogram(spark: SparkSession, folder: str, bins: int = dx.DEFAULT_BINS) -> DataFrame:
@@ -481,7 +507,7 @@ def order_ratio_histogram(spark: SparkSession, folder: str, bins: int = dx.DEFAU
 def zero_stock_share(spark: SparkSession, folder: str) -> DataFrame:
     """Fraction of days each item closed at zero stock in each store."""
     a = open_analysis(spark, folder, PERIOD)
-    return dx.zero_stock_share(snap.daily_stock(a.exact_ledger, a.period), a.opening)
+    return dx.zero_stock_share(snap.stock_spans(a.exact_ledger, a.period), a.opening)
 
 
 def zero_stock_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -521,6 +547,11 @@ def ingest_store_sales(spark: SparkSession, folder: str, fmt: str = "parquet") -
     return written.select(*SCHEMAS[SALES].fieldNames())
 
 
+def load_sales_file(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a sales file in the layout without arrival times, as they stand in the file."""
+    return read_csv(spark, path, SALES).drop("recorded_at")
+
+
 def ingest_stock_snapshots(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Opening and closing counts side by side; ids in only one snapshot are reported."""
     ws = Workspace.for_folder(spark, folder, (OPENING, CLOSING), fmt)
@@ -631,7 +662,7 @@ def reorder_point_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The year's demand replayed with every position reordered at its recommended point, beside what happened."""
     a = open_analysis(spark, folder, (*PERIOD, DEMAND, ITEMS))
     fulfilled = ful.fulfil_demand(a.opening, a.purchases, a.tables.demand, a.tables.items)
-    turnover = snap.inventory_turnover(snap.daily_stock(a.exact_ledger, a.period), a.day_sales, a.period)
+    turnover = snap.inventory_turnover(snap.stock_spans(a.exact_ledger, a.period), a.day_sales, a.period)
     return plan.reorder_point_replay(a.safety, a.opening, a.tables.purchases, a.tables.demand, a.period, fulfilled, turnover)
 
 

@@ -15,6 +15,9 @@ recomputing it, while changed inputs or code get a fresh path. A table
 counts as finished only when Spark's commit marker (``_SUCCESS``) exists.
 Written tables also cut the lineage of long plans, and unlike a cache
 they survive the loss of an executor.
+
+Each workspace remembers the tables it has handed out. ``release`` gives them up,
+and those that this process wrote and no other workspace of it uses are deleted.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from __future__ import annotations
 import hashlib
 import re
 import tempfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -109,6 +113,11 @@ def bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKETS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+#: Tables written by this process, with their catalog name if they have one, and how many workspaces use each table.
+_written: dict[str, str | None] = {}
+_users: Counter[str] = Counter()
+
+
 class Workspace:
     """Folder of finished tables keyed by code version, parameters and sources.
 
@@ -119,6 +128,7 @@ class Workspace:
         self.spark = spark
         self.root = root.rstrip("/")
         self.sources = dict(sources)
+        self._used: dict[str, str] = {}  # table names by path
 
     @classmethod
     def for_folder(cls, spark: SparkSession, folder: str, names: Iterable[str], fmt: str = "parquet") -> Workspace:
@@ -158,6 +168,9 @@ class Workspace:
         if bucket_by:
             params = f"{params}|buckets={n_buckets}"
         path = self.location(name, depends_on, params)
+        if path not in self._used:
+            self._used[path] = name
+            _users[path] += 1
         if not self.is_finished(path):
             df = build()
             writer = df.write.mode("overwrite").format("parquet")
@@ -170,12 +183,33 @@ class Workspace:
                 writer.option("path", path).saveAsTable(self._catalog_name(name, path))
             else:
                 writer.save(path)
+            _written[path] = self._catalog_name(name, path) if bucket_by else None
         if bucket_by:
             return self._bucketed(name, path, n_buckets, bucket_by, sort_by)
         if partition_by:  # without rows there is no file to take the schema from
             return self.spark.read.schema(build().schema).parquet(path)
         return self.spark.read.parquet(path)
 
+    def release(self) -> dict[str, int]:
+        """Give up all tables of this workspace and delete those no longer in use; returns the bytes freed by table name.
+
+        Only tables that this process wrote are deleted. DataFrames that still read
+        them fail afterwards, so collect or write results first. Other applications
+        are not asked: release tables only when none reads them.
+        """
+        freed: dict[str, int] = {}
+        for path, name in self._used.items():
+            _users[path] -= 1
+            if _users[path] or path not in _written:
+                continue
+            table, (fs, hpath) = _written.pop(path), _hadoop_fs(self.spark, path)
+            if table:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            freed[name] = freed.get(name, 0) + (fs.getContentSummary(hpath).getLength() if fs.exists(hpath) else 0)
+            fs.delete(hpath, True)
+        self._used.clear()
+        return freed
+
     def _catalog_name(self, name: str, path: str) -> str:
         tag = hashlib.sha1(path.encode()).hexdigest()[:10]
         return f"stockflow_{name}_{tag}"

@@ -91,7 +91,12 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     Columns are bound by position to the declared schema, as a bulk loader
     would. A value that does not parse fails the read (FAILFAST). Sales files
     may lack the last column, ``recorded_at``, which is then null.
+
+    Quotes inside quoted text are doubled. Large files are split over tasks unless
+    quoted text runs over a line break, which shows in a line with an odd number of
+    quotes; then each file is read by one task.
     """
+    broken_text = not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
     schema = SCHEMAS[name]
     if name == "store_sales" and len(spark.read.option("header", True).csv(path).columns) == len(schema) - 1:
         schema = T.StructType(schema.fields[:-1])
@@ -101,6 +106,8 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .option("nullValue", "\\N")
         .option("enforceSchema", True)
+        .option("escape", '"')
+        .option("multiLine", broken_text)
         .option("dateFormat", CSV_DATE_FORMAT)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)
@@ -121,6 +128,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
         df.write.mode(mode)
         .option("header", True)
         .option("nullValue", "\\N")
+        .option("escape", '"')
         .option("dateFormat", CSV_DATE_FORMAT)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)

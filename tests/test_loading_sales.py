@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from stockflow.plans import jobs
-from stockflow.sources.tables import SCHEMAS, read_table
+from stockflow.sources.tables import SCHEMAS, read_csv, read_table, write_csv
 
 HEADER = "inventory_id,item,store,brand,sales_quantity,sales_price,sales_total,sales_date"
 
@@ -25,3 +27,12 @@ def test_no_accepted_line(spark, tmp_path):
         sales = jobs.ingest_store_sales(spark, str(tmp_path))
         assert sales.columns == SCHEMAS["store_sales"].fieldNames()
         assert sales.count() == 0
+
+
+def test_quoted_text_comes_back_unchanged(spark, tmp_path):
+    """Made-up item codes with quotes, commas, line breaks and outer blanks."""
+    codes = ['say "hi" x', "a,b", "two\nlines", ' "blank" ', "", '"', "back\\slash"]
+    rows = [(f"P_{i}", code, 1, None, 1, 2.0, 2.0, date(2025, 3, 3), None) for i, code in enumerate(codes)]
+    table = spark.createDataFrame(rows, SCHEMAS["store_sales"])
+    write_csv(table.drop("recorded_at"), str(tmp_path / "sales.csv"))
+    assert sorted(tuple(r) for r in read_csv(spark, str(tmp_path / "sales.csv"), "store_sales").collect()) == rows

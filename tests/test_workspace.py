@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import time
 
-from stockflow.plans.workspace import source_fingerprint
+from stockflow.plans import jobs
+from stockflow.plans.workspace import Workspace, source_fingerprint
 
 
 def test_many_files_are_listed_quickly_and_changes_are_seen(spark, tmp_path):
@@ -20,3 +21,26 @@ def test_many_files_are_listed_quickly_and_changes_are_seen(spark, tmp_path):
     os.utime(tmp_path / "month=2" / "part-7", (1, 1))
     assert source_fingerprint(spark, str(tmp_path)) != before
     assert source_fingerprint(spark, str(tmp_path / "none")) == "missing"
+
+
+def test_released_tables_are_deleted_unless_in_use(spark, data_root, tmp_path):
+    sources = {"a": "1"}
+    one, other = (Workspace(spark, str(tmp_path), sources) for _ in range(2))
+    shared, own = one.table("shared", lambda: spark.range(5).toDF("id"), ["a"]), one.table("own", lambda: spark.range(3).toDF("id"), ["a"], bucket_by="id")
+    assert shared.count() == 5 and own.count() == 3
+    seen = other.table("shared", lambda: spark.range(0).toDF("id"), ["a"])
+    assert list(one.release()) == ["own"]
+    assert seen.count() == 5 and not any((tmp_path / "own").rglob("*.parquet"))
+    assert other.release().keys() == {"shared"} and not any((tmp_path / "shared").rglob("*.parquet"))
+
+    freed = {r.table_name: r.freed_bytes for r in jobs.free_derived_tables(spark, f"{data_root}/sf0.001").collect()}
+    assert {"ledger", "episodes", "classes", "order_details"} <= freed.keys() and min(freed.values()) > 0
+
+
+def test_tables_of_an_earlier_run_stay(spark, tmp_path):
+    """A finished table that this process did not write is read, never deleted."""
+    workspace = Workspace(spark, str(tmp_path), {})
+    path = workspace.location("old", [])
+    spark.range(4).write.parquet(path)
+    assert workspace.table("old", lambda: spark.range(0), []).count() == 4
+    assert workspace.release() == {} and spark.read.parquet(path).count() == 4
