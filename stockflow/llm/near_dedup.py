@@ -34,6 +34,8 @@ BANDS, BAND_ROWS = 28, 5
 HASHES = BANDS * BAND_ROWS
 #: Signatures may fall short of the similarity asked for by this much, four deviations.
 MARGIN = 0.13
+#: Texts signed at once.
+PART = 1000
 #: Word sequences of a block; two blocks of a bucket's members are compared in one task.
 BLOCK = 500_000
 #: Rounds in which larger buckets draw further hubs, before they are compared block by block.
@@ -73,7 +75,7 @@ def _signed(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
     """
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in (whole.iloc[begin : begin + PART] for whole in frames for begin in range(0, len(whole), PART)):
             sizes, digests, bands, sketches = [], [], [], []
             for group in batches(shingle_sets(frame["text"], width), 1 << 15):
                 minima = signatures(group)
