@@ -619,15 +619,15 @@ def _forecast(a: StockAnalysis) -> DataFrame:
     return a._keep("demand_forecast", lambda: fc.demand_forecast(a.tables.demand, a.tables.sales, a.opening), (DEMAND, SALES, OPENING))
 
 
-def _projection(a: StockAnalysis) -> DataFrame:
-    """The stock projection, unrounded."""
+def _arrivals(a: StockAnalysis) -> DataFrame:
+    """Units on order at the period end, by the day they should arrive."""
+    end = a.period.end_date
+    return plan.expected_arrivals(snap.lines_on_order(a.purchases, end), a.tables.vendor_stores, end + timedelta(days=1))
 
-    def build() -> DataFrame:
-        end = a.period.end_date
-        arrivals = plan.expected_arrivals(snap.lines_on_order(a.purchases, end), a.tables.vendor_stores, end + timedelta(days=1))
-        return plan.stock_projection(a.closing, _forecast(a), arrivals, end)
 
-    return a._keep("stock_projection", build, AHEAD)
+def _projection(a: StockAnalysis) -> DataFrame:
+    """The stock projection, unrounded."""
+    return a._keep("stock_projection", lambda: plan.stock_projection(a.closing, _forecast(a), _arrivals(a), a.period.end_date), AHEAD)
 
 
 def stock_projection(spark: SparkSession, folder: str) -> DataFrame:
@@ -642,6 +642,14 @@ def store_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
     return plan.store_transfer_plan(_projection(a), a.closing, a.period.end_date)
 
 
+def purchase_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders to place in the 28 days after the period: day, vendor, quantity, arrival and value; writes the plan."""
+    names = (*AHEAD, ITEMS, VBRANDS)
+    a = open_analysis(spark, folder, names)
+    vendors = plan.fastest_vendor(reorder_policy(spark, folder), a.tables.vendor_stores)
+    return a._keep("purchase_plan", lambda: plan.purchase_plan(_projection(a), a.closing, _arrivals(a), a.safety, vendors), names)
+
+
 def forecast_safety_stock(spark: SparkSession, folder: str) -> DataFrame:
     """Safety stock and reorder points from the demand forecast and its error over the last 28 days; writes the table."""
     names = (*PERIOD, DEMAND)

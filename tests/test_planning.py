@@ -194,3 +194,38 @@ def test_replay_of_reorder_points(spark, data_root, name):
         want.append((key, asked, lost, orders, total / n_days, lost_then[key], stock_then.get(key)))
     assert want
     same(jobs.reorder_point_replay(spark, folder), want)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_purchase_plan(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    _, end = period(folder)
+    days = [end + timedelta(days=i) for i in range(1, 29)]
+    expected, arrivals = forecast(spark, folder), defaultdict(lambda: defaultdict(int))
+    planned = {(r["vendor_number"], r["store"]): r["planned_lead_time"] for r in rows_of(folder, "vendor_stores")}
+    for r in rows_of(folder, "purchase_orders"):
+        if r["po_date"] <= end and (r["receiving_date"] is None or r["receiving_date"] > end):
+            lead = planned.get((r["vendor_number"], r["store"]))
+            if r["receiving_date"] or lead is not None:
+                arrivals[r["inventory_id"]][r["receiving_date"] or max(r["po_date"] + timedelta(days=lead), days[0])] += r["quantity"]
+    vendors = defaultdict(list)
+    for r in jobs.reorder_policy(spark, folder).collect():
+        vendors[r.item, r.store].append((planned[r.vendor_number, r.store], r.vendor_number, r.order_quantity))
+    points = {r.inventory_id: r.reorder_point for r in jobs.safety_stock_reorder_points(spark, folder).collect()}
+    want = []
+    for r in rows_of(folder, "stock_closing"):
+        key, point = r["inventory_id"], points.get(r["inventory_id"])
+        if point is None or not vendors[r["item"], r["store"]]:
+            continue
+        lead, vendor, quantity = min(vendors[r["item"], r["store"]])
+        stock, due, quantity = float(max(0, r["onhand"])), None, max(1, quantity)
+        for day in days:
+            stock = max(0.0, stock - expected.get((key, day), 0.0))
+            if stock <= point and due is None and not any(known >= day for known in arrivals[key]):
+                due = day + timedelta(days=max(1, lead))
+                want.append((key, day, vendor, quantity, due, quantity * r["price"]))
+            elif due == day:
+                stock, due = stock + quantity, None
+            stock += arrivals[key].get(day, 0)
+    assert want
+    same(jobs.purchase_plan(spark, folder), want)
