@@ -27,8 +27,6 @@ BLOCK_ROWS, ANCHOR_ROWS, TILE_ROWS = 8192, 2048, 1024
 #: Matrices with a side up to this are multiplied directly.
 SMALL = 32
 
-ROW = "id long, label long, ints array<bigint>"
-
 
 def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Inner products of all rows of ``a`` with all rows of ``b``, by Strassen's seven half-size products.

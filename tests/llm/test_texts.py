@@ -91,6 +91,7 @@ def test_license_scan(spark):
     ]
 
 
+#: A licence text with a made-up holder.
 MIT = """Copyright (c) 2020 Jo Doe
 
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
