@@ -25,11 +25,9 @@ from stockflow.operators import ledger as led
 from stockflow.operators import matching as mat
 from stockflow.operators import planning as plan
 from stockflow.operators import profit as prof
-from stockflow.operators import replenishment as rep
 from stockflow.operators import reports as rpt
 from stockflow.operators import sales as sal
 from stockflow.operators import snapshots as snap
-from stockflow.operators import stockouts as sto
 from stockflow.operators import supply as sup
 from stockflow.operators import timeline as tl
 from stockflow.operators import vendors as ven
