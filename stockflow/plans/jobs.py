@@ -27,7 +27,9 @@ from stockflow.operators import planning as plan
 from stockflow.operators import profit as prof
 from stockflow.operators import reports as rpt
 from stockflow.operators import sales as sal
+from stockflow.operators import service_levels as svc
 from stockflow.operators import snapshots as snap
+from stockflow.operators import substitution as sub
 from stockflow.operators import supply as sup
 from stockflow.operators import timeline as tl
 from stockflow.operators import vendors as ven
@@ -664,12 +666,28 @@ def forecast_safety_stock(spark: SparkSession, folder: str) -> DataFrame:
     return a._keep("forecast_safety_stock", build, names)
 
 
+def _replay_inputs(a: StockAnalysis) -> DataFrame:
+    return plan.replay_inputs(a.safety, a.opening, a.tables.purchases, a.tables.demand, a.period)
+
+
 def reorder_point_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The year's demand replayed with every position reordered at its recommended point, beside what happened."""
     a = open_analysis(spark, folder, (*PERIOD, DEMAND, ITEMS))
     fulfilled = ful.fulfil_demand(a.opening, a.purchases, a.tables.demand, a.tables.items)
     turnover = snap.inventory_turnover(snap.stock_spans(a.exact_ledger, a.period), a.day_sales, a.period)
-    return plan.reorder_point_replay(a.safety, a.opening, a.tables.purchases, a.tables.demand, a.period, fulfilled, turnover)
+    return plan.reorder_point_replay(_replay_inputs(a), a.period.total_days, fulfilled, turnover)
+
+
+def required_reorder_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The lowest reorder point that would have met each position's service level, beside the recommended one."""
+    a = open_analysis(spark, folder, (*PERIOD, DEMAND))
+    return svc.required_reorder_points(_replay_inputs(a), a.period.total_days)
+
+
+def stockout_substitution(spark: SparkSession, folder: str) -> DataFrame:
+    """Units that other items of the same brand and store sold in place of each position while it was out of stock."""
+    a = open_analysis(spark, folder, PERIOD)
+    return sub.stockout_substitution(snap.stock_spans(a.exact_ledger, a.period), a.day_sales, a.opening, a.period)
 
 
 # -- tables kept current by merging daily batches --------------------------------------------
