@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockflow.operators import classes as cls_ops
 from stockflow.operators import ledger as led
@@ -45,6 +46,8 @@ PERIOD = ("stock_opening", "stock_closing", "purchase_orders", "store_sales")
 ORDERS = ("purchase_orders",)
 SALES = ("store_sales",)
 
+LINE_COLUMNS = ("inventory_id", "item", "store", "sales_date", "sales_quantity", "sales_price", "sales_total")
+
 
 class StockAnalysis:
     """Derived tables of one set of inputs, each built at most once."""
@@ -95,8 +98,9 @@ class StockAnalysis:
 
     @cached_property
     def sales_lines(self) -> DataFrame:
-        """Till lines with exact re-sent copies removed (not written)."""
-        return self._need(self.tables.sales, "store_sales").dropDuplicates()
+        """Till lines with exact re-sent copies removed, in the columns that reports on lines read."""
+        raw = self._need(self.tables.sales, "store_sales")
+        return self._keep("sales_lines", lambda: raw.dropDuplicates().select(*LINE_COLUMNS), SALES)
 
     @cached_property
     def day_sales(self) -> DataFrame:
@@ -104,6 +108,11 @@ class StockAnalysis:
         raw = self._need(self.tables.sales, "store_sales")
         return self._keep("daily_sales", lambda: led.daily_sales(raw), SALES)
 
+    @property
+    def units_sold(self) -> DataFrame:
+        """Units sold per position and day, named as on till lines."""
+        return self.day_sales.select(ID, "sales_date", F.col("units").alias("sales_quantity"))
+
     @cached_property
     def period(self) -> led.Period:
         return led.period_bounds(self.period_table)

@@ -580,8 +580,8 @@ def demand_forecast(
     smoothing: float = fc.DEFAULT_SMOOTHING,
 ) -> DataFrame:
     """Daily demand forecast per position for the days after the period."""
-    t = load_tables(spark, folder, (DEMAND, SALES, OPENING))
-    return fc.demand_forecast(t.demand, t.sales, t.opening, horizon_days, smoothing)
+    a = open_analysis(spark, folder, (DEMAND, SALES, OPENING))
+    return fc.demand_forecast(a.tables.demand, a.units_sold, a.opening, horizon_days, smoothing)
 
 
 # -- matching units: lots to sales, deliveries to orders ------------------------------------
@@ -616,7 +616,7 @@ AHEAD = (*PERIOD, DEMAND, VSTORES)
 
 
 def _forecast(a: StockAnalysis) -> DataFrame:
-    return a._keep("demand_forecast", lambda: fc.demand_forecast(a.tables.demand, a.tables.sales, a.opening), (DEMAND, SALES, OPENING))
+    return a._keep("demand_forecast", lambda: fc.demand_forecast(a.tables.demand, a.units_sold, a.opening), (DEMAND, SALES, OPENING))
 
 
 def _arrivals(a: StockAnalysis) -> DataFrame:
@@ -658,7 +658,7 @@ def forecast_safety_stock(spark: SparkSession, folder: str) -> DataFrame:
     def build() -> DataFrame:
         errors, known_until = None, a.period.end_date - timedelta(days=plan.HELD_OUT_DAYS)
         if a.period.start_date <= known_until:
-            past = fc.demand_forecast(a.tables.demand, a.tables.sales, a.opening, plan.HELD_OUT_DAYS, end=known_until)
+            past = fc.demand_forecast(a.tables.demand, a.units_sold, a.opening, plan.HELD_OUT_DAYS, end=known_until)
             held_out = a.tables.demand.where((F.col("demand_date") > F.lit(known_until)) & (F.col("demand_date") <= F.lit(a.period.end_date)))
             errors = plan.forecast_errors(past, held_out)
         return plan.forecast_safety_stock(a.safety, a.lead, _forecast(a), errors)

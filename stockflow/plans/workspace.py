@@ -97,7 +97,11 @@ def source_fingerprint(spark: SparkSession, path: str) -> str:
     arrays, new_path = spark.sparkContext._jvm.org.apache.commons.lang3.ArrayUtils, spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     entries, folders = [], [hpath]
     while folders:
-        for name, is_folder, length, modified in _FILE_STATUS.findall(arrays.toString(fs.listStatus(folders.pop()))):
+        listed = fs.listStatus(folders.pop())
+        found = _FILE_STATUS.findall(arrays.toString(listed))
+        if len(found) != len(listed):  # missing files would let tables of older data pass for current ones
+            raise RuntimeError(f"can't read the file listing of {path}")
+        for name, is_folder, length, modified in found:
             if is_folder == "true":
                 folders.append(new_path(name))
             else:
