@@ -67,10 +67,10 @@ class MergedTable:
     With ``month_of`` set to the table's date key, the table is kept as one
     folder per calendar month of that date, and a merge rewrites only the
     months it changes: the months of its changes, and with ``running`` set
-    (a running balance per key, like the ledger) every later month too. The
-    balance carried into the first rewritten month is the sum of
-    ``quantity`` per key over the earlier months, which are read but not
-    rewritten. The progress marker of a merge holds the folder of every
+    (a running balance per key, like the ledger) every later month too. Beside
+    each month of such a table, ``balances/`` holds every key's balance at its
+    end, so a merge starts from the one of the month before and opens no
+    earlier month. The progress marker of a merge holds the folder of every
     month, so months a merge leaves alone carry over without a copy.
     """
 
@@ -229,23 +229,40 @@ class MergedTable:
             previous_paths = sorted(path for m, path in months.items() if m in redo)
             previous = self.spark.read.parquet(*previous_paths) if previous_paths else None
             if self.running and kept:
-                merged = self._fold_after_carry(previous, batch, kept, touched[0])
+                merged = self._fold_after_carry(previous, batch, self._balances(kept[max(kept)]), touched[0])
             else:
                 merged = self.fold(previous, batch)
         out = self._path(f"versions/through={_tag(last)}{suffix}")
         merged.withColumn(MONTH_PART, month).write.mode("overwrite").partitionBy(MONTH_PART).parquet(out)
         prefix = f"{MONTH_PART}="
         new = {n[len(prefix) :]: f"{out}/{n}" for n in list_names(self.spark, out) if n.startswith(prefix)}
+        if self.running and new:
+            self._write_balances(out, sorted(new), batch.columns[0], kept[max(kept)] if kept else None)
         self._mark(through, last, {**kept, **new}, correction=int(bool(suffix)))
 
-    def _fold_after_carry(self, previous: DataFrame | None, batch: DataFrame, kept: dict[str, str], start: str) -> DataFrame:
+    def _balances_path(self, month_path: str) -> str:
+        return self._path("balances") + month_path.removeprefix(self._path("versions"))
+
+    def _balances(self, month_path: str) -> DataFrame:
+        """Each key's balance at the end of a month, given the month's folder."""
+        return self.spark.read.parquet(self._balances_path(month_path))
+
+    def _write_balances(self, out: str, months: list[str], key: str, before: str | None) -> None:
+        """Write every key's balance at the end of each of the ``months`` just written to ``out``."""
+        rows = self.spark.read.parquet(out).select(key, F.trunc(self.month_of, "month").alias("month"), "quantity")
+        if before is not None:
+            rows = rows.unionByName(self._balances(before).select(key, F.lit(date.fromisoformat(months[0])).alias("month"), "quantity"))
+        # A key has no balance before its first row.
+        ends = [F.sum(F.when(F.col("month") <= F.lit(date.fromisoformat(m)), F.col("quantity"))) for m in months]
+        by_month = F.array(*(F.struct(F.lit(m).alias(MONTH_PART), end.alias("quantity")) for m, end in zip(months, ends)))
+        balances = rows.groupBy(key).agg(by_month.alias("ends")).select(key, F.inline("ends")).where(F.col("quantity").isNotNull())
+        balances.write.mode("overwrite").partitionBy(MONTH_PART).parquet(self._balances_path(out))
+
+    def _fold_after_carry(self, previous: DataFrame | None, batch: DataFrame, balances: DataFrame, start: str) -> DataFrame:
         """Fold the rewritten months, starting each key from its balance before them."""
         key = batch.columns[0]
-        before = self.spark.read.parquet(*sorted(kept.values()))
         start_day = date.fromisoformat(start)
-        carry = before.groupBy(key).agg(F.sum("quantity").alias("quantity")).select(
-            key, F.lit(start_day - timedelta(days=1)).alias(self.month_of), "quantity"
-        )
+        carry = balances.select(key, F.lit(start_day - timedelta(days=1)).alias(self.month_of), "quantity")
         rows = carry if previous is None else previous.select(*carry.columns).unionByName(carry)
         folded = self.fold(rows, batch)
         return folded.where(F.col(self.month_of) >= F.lit(start_day))

@@ -179,6 +179,27 @@ def test_month_folders_rewrite_only_changed_and_later_months(spark, tmp_path):
     assert manifests[2]["2025-01-01"] == manifests[1]["2025-01-01"]
 
 
+def test_merge_starts_from_stored_balances(spark, tmp_path, monkeypatch):
+    """Made-up movements; a merge in April opens March's balances and April, and no other month."""
+    schema = "batch int, inventory_id string, date date, quantity bigint"
+    rows = [(1, "P", D(2025, 1, 5), 10), (1, "Q", D(2025, 1, 9), 4), (1, "P", D(2025, 3, 1), -3), (1, "P", D(2025, 4, 2), -1)]
+    later = [(2, "P", D(2025, 4, 1), -2), (2, "Q", D(2025, 4, 7), -4)]
+    table = inc.MergedTable(spark, str(tmp_path / "ledger"), inc.ledger_fold, month_of="date", running=True)
+    table.apply(spark.createDataFrame(rows, schema))
+    opened = []
+    read = type(spark.read).parquet
+    with monkeypatch.context() as watch:
+        watch.setattr(type(spark.read), "parquet", lambda reader, *paths: opened.extend(paths) or read(reader, *paths))
+        table._merge_months(spark.createDataFrame(later, schema).drop("batch"), 1, 2)
+    months = {path.removeprefix(f"{tmp_path}/ledger/") for path in opened}
+    assert months == {
+        "versions/through=1/month_part=2025-04-01", "balances/through=1/month_part=2025-03-01", "versions/through=2",
+    }
+    assert {(r.inventory_id, r.date, r.current_stock) for r in table.current().collect() if r.date >= D(2025, 4, 1)} == {
+        ("P", D(2025, 4, 1), 5), ("P", D(2025, 4, 2), 4), ("Q", D(2025, 4, 7), 0),
+    }
+
+
 def test_lines_that_join_a_merged_day_are_added(spark, tmp_path):
     """A second run on the same day, and a third on a later one, merge only the new lines."""
     opening, orders, _ = _small_tables(spark)
