@@ -157,24 +157,30 @@ def _sum_store_days(updates: DataFrame) -> DataFrame:
 def run_daily_store_sales(feed: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     """Total on-time lines per store-day, emit each day as it closes, and set too-late lines aside.
 
-    The newest ``recorded_at`` seen is the clock: a day closes when the clock
-    passes its deadline. An on-time line that comes after that still counts;
+    The newest ``recorded_at`` seen is the clock, kept per micro-batch: a day
+    closes when the clock passes its deadline. An on-time line that comes after that still counts;
     its store-day is emitted again with the new total.
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        spark, log = batch.sparkSession, f"{root}/store_day_lines"
-        lines = new_lines(batch, batch_id, log)
+        spark = batch.sparkSession
+        lines = new_lines(batch, batch_id, f"{root}/store_day_lines")
         _write(lines.where(~on_time()), f"{root}/late_lines", batch_id)
         sums = lines.where(on_time()).groupBy("store", "sales_date").agg(
             F.count("*").alias("lines"), F.sum(F.col("sales_quantity").cast("long")).alias("units"), F.sum("sales_total").alias("revenue")
         )
         _write(sums, f"{root}/store_day_updates", batch_id)
 
-        seen = _log(spark, log, LINE_LOG).where(F.col(BATCH_ID) <= batch_id)
-        before, now = seen.agg(F.max(F.when(F.col(BATCH_ID) < batch_id, F.col("recorded_at"))), F.max("recorded_at")).first()
+        _write(lines.agg(F.max("recorded_at").alias("newest")), f"{root}/store_day_clock", batch_id)
+        clock = _log(spark, f"{root}/store_day_clock", f"newest timestamp, {BATCH_ID} long").where(F.col(BATCH_ID) <= batch_id)
+        before, now = clock.agg(F.max(F.when(F.col(BATCH_ID) < batch_id, F.col("newest"))), F.max("newest")).first()
         deadline = close_deadline(F.col("sales_date"))
-        updates = _log(spark, f"{root}/store_day_updates", STORE_DAYS).where((F.col(BATCH_ID) <= batch_id) & (deadline <= F.lit(now)))
+        written = _log(spark, f"{root}/store_day_updates", STORE_DAYS).where(F.col(BATCH_ID) <= batch_id)
+        if before is not None:  # days closed before are only read if they have new lines
+            days = [r[0] for r in written.where(F.col(BATCH_ID) == batch_id).select("sales_date").distinct().collect()]
+            still_open = F.col("sales_date") >= F.date_sub(utc_day(F.lit(before)), GRACE_DAYS + 1)
+            written = written.where(still_open | F.col("sales_date").isin(days))
+        updates = written.where(deadline <= F.lit(now))
         touched = updates.where(F.col(BATCH_ID) == batch_id).select("store", "sales_date", F.lit(True).alias("touched"))
         closing = updates.join(touched, ["store", "sales_date"], "left").where(
             F.col("touched") | F.lit(before is None) | (deadline > F.lit(before))
