@@ -35,6 +35,9 @@ BATCH_ID = "batch_id"
 LINE, RECORDED_DAY = "line_hash", "recorded_day"
 LINE_LOG = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in SCHEMAS[SALES])}, {LINE} long, {BATCH_ID} long, {RECORDED_DAY} date"
 
+# Running totals are compacted once in so many micro-batches.
+COMPACT_EVERY = 100
+
 # A store-day closes this many days after it ends.
 GRACE_DAYS = 7
 
@@ -82,7 +85,10 @@ POSITION_DAYS = "inventory_id string, sales_date date, units long, revenue doubl
 
 
 def run_position_sales(feed: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
-    """Keep running position-day totals; each micro-batch writes what it adds to them."""
+    """Keep running position-day totals; each micro-batch writes what it adds to them.
+
+    Every ``COMPACT_EVERY`` micro-batches, the updates so far are folded into one table.
+    """
 
     def add(batch: DataFrame, batch_id: int) -> None:
         lines = new_lines(batch, batch_id, f"{root}/position_sales_lines")
@@ -90,6 +96,8 @@ def run_position_sales(feed: DataFrame, root: str, available_now: bool = True) -
             F.sum(F.col("sales_quantity").cast("long")).alias("units"), F.sum("sales_total").alias("revenue")
         )
         _write(sums, f"{root}/position_sales_updates", batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact_position_sales(batch.sparkSession, root)
 
     return _start(feed, add, root, "position_sales", available_now)
 

@@ -62,6 +62,16 @@ def test_position_sales_restart_counts_each_line_once(spark, tmp_path):
     assert got == {("A_1", D0): (9, 18.0), ("A_1", D0 + timedelta(1)): (1, 2.0), ("B_1", D0): (5, 10.0)}
 
 
+def test_totals_are_compacted_while_the_stream_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tf, "COMPACT_EVERY", 2)
+    feed, root = tmp_path / "feed", str(tmp_path / "totals")
+    for n in range(5):
+        _write_file(feed, f"f{n}", [_line("A_1", 1, n + 1, D0, _at(D0, n + 1))])
+    tf.run_position_sales(tf.read_till_feed(spark, str(feed), 1), root).awaitTermination()
+    assert tf._compacted_through(spark, root) == 2  # the newest micro-batch committed when the fourth was written
+    assert [r.units for r in tf.position_sales_result(spark, root).collect()] == [15]
+
+
 def test_store_days_close_after_grace_and_late_lines_are_set_aside(spark, tmp_path):
     feed, root = tmp_path / "feed", str(tmp_path / "job")
     deadline = datetime(2025, 3, 9, tzinfo=timezone.utc)  # 00:00 UTC of D0 + 8 days
