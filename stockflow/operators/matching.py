@@ -56,9 +56,9 @@ def lots_to_sales(opening: DataFrame, purchases: DataFrame, sales: DataFrame, en
     """Units sold per position and month, matched to the purchase lots they came from, oldest first.
 
     Opening stock is the first lot. Lots received up to ``end`` follow by receiving
-    date, cheaper ones first on one day. Lines equal in all columns count once, and
-    quantities below 1 not at all. Each unit is used once, even if its lot came
-    after the sale. Returns the pairs of :func:`match_in_order`: ``supply`` has
+    date, cheaper ones first on one day. Purchase lines equal in all columns count
+    once; ``sales`` must hold each distinct line once. Quantities below 1 don't
+    count. Each unit is used once, even if its lot came after the sale. Returns the pairs of :func:`match_in_order`: ``supply`` has
     received (null for opening stock) and unit_cost, ``demand`` month and revenue.
     """
     first = opening.distinct().select(
@@ -66,7 +66,7 @@ def lots_to_sales(opening: DataFrame, purchases: DataFrame, sales: DataFrame, en
     bought = purchases.distinct().where(F.col("receiving_date") <= F.lit(end)).select(
         ID, F.col("receiving_date").alias("received"), F.col("purchase_price").alias("unit_cost"), F.col("quantity").cast("long").alias("units"))
     lots = first.unionByName(bought).where(F.col("units") > 0).groupBy(ID, "received", "unit_cost").agg(F.sum("units").alias("units"))
-    months = sales.distinct().where(F.col("sales_quantity") > 0).groupBy(ID, month_start(F.col("sales_date")).alias("month")).agg(
+    months = sales.where(F.col("sales_quantity") > 0).groupBy(ID, month_start(F.col("sales_date")).alias("month")).agg(
         exact_sum(F.col("sales_total")).alias("revenue"), F.sum(F.col("sales_quantity").cast("long")).alias("units"))
     return match_in_order(lots, [F.asc_nulls_first("received"), "unit_cost"], months, ["month"], [ID])
 

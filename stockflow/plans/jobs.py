@@ -588,7 +588,7 @@ def demand_forecast(
 def fifo_gross_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly gross profit per position, each unit sold at the cost of its lot, oldest first; writes the lots left over."""
     a = open_analysis(spark, folder, PERIOD)
-    matched = a._keep("lots_to_sales", lambda: mat.lots_to_sales(a.opening, a.tables.purchases, a.tables.sales, a.period.end_date), PERIOD)
+    matched = a._keep("lots_to_sales", lambda: mat.lots_to_sales(a.opening, a.purchases, a.sales_lines, a.period.end_date), PERIOD)
     a._keep("lots_left", lambda: mat.lots_left(matched), PERIOD)
     return mat.gross_profit_by_month(matched)
 
