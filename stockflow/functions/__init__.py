@@ -1,4 +1,4 @@
-"""Column helpers shared by the operators: exact rounding, safe ratios, dates."""
+"""Helpers shared by the operators: exact rounding, safe ratios, dates, distinct rows."""
 
 from stockflow.functions.numeric import (
     exact_ratio,
@@ -9,9 +9,12 @@ from stockflow.functions.numeric import (
     safe_divide,
 )
 from stockflow.functions.dates import days_between, month_start, utc_day, utc_day_start_micros
+from stockflow.functions.rows import deal, distinct_rows
 
 __all__ = [
     "days_between",
+    "deal",
+    "distinct_rows",
     "exact_ratio",
     "exact_sum",
     "moment_variance",

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions import exact_sum, month_start, safe_divide
+from stockflow.functions import distinct_rows, exact_sum, month_start, safe_divide
 
 ID = "inventory_id"
 ORDER_ITEM = ["vendor_number", "po_number", ID]
@@ -63,7 +63,7 @@ def lots_to_sales(opening: DataFrame, purchases: DataFrame, sales: DataFrame, en
     """
     first = opening.distinct().select(
         ID, F.lit(None).cast("date").alias("received"), F.col("price").alias("unit_cost"), F.col("onhand").cast("long").alias("units"))
-    bought = purchases.distinct().where(F.col("receiving_date") <= F.lit(end)).select(
+    bought = distinct_rows(purchases).where(F.col("receiving_date") <= F.lit(end)).select(
         ID, F.col("receiving_date").alias("received"), F.col("purchase_price").alias("unit_cost"), F.col("quantity").cast("long").alias("units"))
     lots = first.unionByName(bought).where(F.col("units") > 0).groupBy(ID, "received", "unit_cost").agg(F.sum("units").alias("units"))
     months = sales.where(F.col("sales_quantity") > 0).groupBy(ID, month_start(F.col("sales_date")).alias("month")).agg(
@@ -95,12 +95,12 @@ def delivery_matching(purchases: DataFrame, deliveries: DataFrame) -> DataFrame:
     belongs to it when all three are equal. Lines equal in all columns count once in
     both tables. Besides, ``received`` tells whether any line has a receiving date.
     """
-    items = purchases.distinct().groupBy(*ORDER_ITEM).agg(
+    items = distinct_rows(purchases).groupBy(*ORDER_ITEM).agg(
         F.sum(F.col("quantity").cast("long")).alias("ordered"),
         F.coalesce(exact_sum(F.when(F.col("pay_date").isNotNull(), F.col("pay_amount"))), F.lit(0.0)).alias("paid"),
         F.max(F.col("receiving_date").isNotNull()).alias("received"),
     )
-    arrived = deliveries.distinct().where(F.col("po_number").isNotNull()).groupBy(*ORDER_ITEM).agg(
+    arrived = distinct_rows(deliveries).where(F.col("po_number").isNotNull()).groupBy(*ORDER_ITEM).agg(
         F.sum(F.col("quantity").cast("long")).alias("delivered"),
         F.min("delivery_date").alias("first_delivery"),
         F.max("delivery_date").alias("last_delivery"),
@@ -119,7 +119,7 @@ def delivery_matching(purchases: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def deliveries_without_order(purchases: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Deliveries, each once, whose vendor, order number and position match no order line."""
-    return deliveries.distinct().join(purchases.select(*ORDER_ITEM).distinct(), ORDER_ITEM, "left_anti")
+    return distinct_rows(deliveries).join(purchases.select(*ORDER_ITEM).distinct(), ORDER_ITEM, "left_anti")
 
 
 def vendor_fill_rate(matched: DataFrame) -> DataFrame:

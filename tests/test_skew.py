@@ -10,6 +10,7 @@ from datetime import date, datetime, timedelta, timezone
 
 import pandas as pd
 
+from stockflow.functions import distinct_rows
 from stockflow.operators import ledger as led
 
 
@@ -63,3 +64,22 @@ def test_daily_reduction_aggregates_before_the_key_shuffle(spark):
     key_shuffle = plan.index("hashpartitioning(inventory_id")
     # Below the key shuffle in the printed tree: a partial aggregate of the same keys.
     assert "partial_sum" in plan[key_shuffle:]
+
+
+def test_few_repeats_are_looked_for_after_the_shuffle_only(spark):
+    """No task holds the distinct rows of an input split, and one row of each group stays."""
+    rows = spark.createDataFrame([(1, "a", 0.0), (1, "a", -0.0), (1, "b", None), (1, "b", None), (2, "a", 1.0)], "k int, s string, x double")
+    lines = distinct_rows(rows)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
+    assert sorted((r.k, r.s) for r in lines.collect()) == [(1, "a"), (1, "b"), (2, "a")]
+    assert distinct_rows(rows, ["k"]).count() == 2
+
+
+def test_ledger_is_dealt_out_by_position_once(spark):
+    """The days and both running sums of a position need one shuffle."""
+    days = spark.createDataFrame([], "inventory_id string, sales_date date, quantities array<long>, units long")
+    opening = spark.createDataFrame([], "inventory_id string, onhand int, start_date date")
+    purchases = spark.createDataFrame([], "inventory_id string, quantity int, receiving_date date")
+    plan = led.ledger_table(opening, purchases, days)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
