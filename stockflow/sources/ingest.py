@@ -8,8 +8,8 @@ a rerun over unchanged input reads the finished tables back and returns
 the same rows.
 
 Validation is one projection over the scan and the repeat check is one
-hash aggregation over all columns, which Spark combines map-side, so the
-loaders stay a single scan plus one shuffle whatever the skew of keys.
+hash aggregation over all columns after one shuffle by all of them, whatever
+the skew of keys.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockflow.functions import distinct_rows
 from stockflow.functions.text import clean_vendor_name
 from stockflow.sources.tables import CSV_DATE_FORMAT, CSV_TIMESTAMP_FORMAT, SCHEMAS, read_table, table_path
 
@@ -90,7 +91,7 @@ def purchase_order_rules() -> list[tuple[str, Column]]:
 def clean_purchase_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(distinct accepted order lines with normalized vendor names, rejected lines)."""
     accepted, rejected = split_lines(raw, purchase_order_rules())
-    clean = accepted.dropDuplicates().withColumn("vendor_name", clean_vendor_name(F.col("vendor_name")))
+    clean = distinct_rows(accepted).withColumn("vendor_name", clean_vendor_name(F.col("vendor_name")))
     return clean, rejected
 
 
@@ -117,7 +118,7 @@ def clean_store_sales(
     bounded = first_day is not None and last_day is not None
     rules = store_sales_rules(F.lit(first_day), F.lit(last_day)) if bounded else store_sales_rules()
     accepted, rejected = split_lines(raw, rules)
-    return accepted.dropDuplicates(), rejected
+    return distinct_rows(accepted), rejected
 
 
 def snapshot_pair(opening: DataFrame, closing: DataFrame) -> DataFrame:
