@@ -33,6 +33,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions import deal, distinct_rows
 from stockflow.functions.dates import utc_day
 
 BATCH = "batch"
@@ -336,7 +337,7 @@ def sales_batches(sales: DataFrame) -> DataFrame:
     its recorded_at and so its batch; they count once.
     """
     return (
-        sales.dropDuplicates()
+        distinct_rows(sales)
         .groupBy(utc_day(F.col("recorded_at")).alias(BATCH), *SALES_KEYS)
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -362,7 +363,7 @@ def ledger_batches(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     dated by their sales day. Exact copies of a line count once.
     """
     receipts = (
-        purchases.dropDuplicates()
+        distinct_rows(purchases)
         .where(F.col("receiving_date").isNotNull())
         .select(
             F.col("receiving_date").alias(BATCH),
@@ -371,7 +372,7 @@ def ledger_batches(purchases: DataFrame, sales: DataFrame) -> DataFrame:
             F.col("quantity").cast("long").alias("quantity"),
         )
     )
-    sold = sales.dropDuplicates().select(
+    sold = distinct_rows(sales).select(
         utc_day(F.col("recorded_at")).alias(BATCH),
         "inventory_id",
         F.col("sales_date").alias("date"),
@@ -428,7 +429,8 @@ def numbered_order_lines(extract: DataFrame) -> DataFrame:
     """
     order = [F.col(c).asc_nulls_last() for c in ORDER_LINE_DATES]
     seq = Window.partitionBy(*ORDER_LINE_KEY).orderBy(*order)
-    return extract.select(*ORDER_LINE_KEY, *ORDER_LINE_DATES).dropDuplicates().withColumn(
+    # Dealt out once, for the numbering too.
+    return deal(extract.select(*ORDER_LINE_KEY, *ORDER_LINE_DATES), "inventory_id", "po_number").dropDuplicates().withColumn(
         LINE_SEQ, F.row_number().over(seq)
     )
 

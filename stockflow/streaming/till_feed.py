@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stockflow.functions import distinct_rows
 from stockflow.functions.dates import MICROS_PER_DAY, utc_day
 from stockflow.plans import incremental as inc
 from stockflow.sources.tables import SCHEMAS
@@ -62,7 +63,7 @@ def _log(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def new_lines(batch: DataFrame, batch_id: int, log: str) -> DataFrame:
     """The distinct lines of a micro-batch that no earlier one brought, written to ``log``."""
     spark = batch.sparkSession
-    lines = batch.dropDuplicates().withColumn(LINE, F.xxhash64(*batch.columns)).withColumn(RECORDED_DAY, utc_day(F.col("recorded_at")))
+    lines = distinct_rows(batch).withColumn(LINE, F.xxhash64(*batch.columns)).withColumn(RECORDED_DAY, utc_day(F.col("recorded_at")))
     days = [r[0] for r in batch.select(utc_day(F.col("recorded_at"))).distinct().collect()]
     earlier = _log(spark, log, LINE_LOG).where((F.col(BATCH_ID) < batch_id) & F.col(RECORDED_DAY).isin(days))
     fresh = lines.join(earlier.select(RECORDED_DAY, LINE), [RECORDED_DAY, LINE], "left_anti")
@@ -221,7 +222,7 @@ def _fixed_movements(opening: DataFrame, purchases: DataFrame) -> DataFrame:
         "inventory_id", F.col("start_date").alias("date"), F.col("onhand").cast("long").alias("quantity")
     )
     receipts = (
-        purchases.dropDuplicates()
+        distinct_rows(purchases)
         .where(F.col("receiving_date").isNotNull())
         .select("inventory_id", F.col("receiving_date").alias("date"), F.col("quantity").cast("long").alias("quantity"))
     )
