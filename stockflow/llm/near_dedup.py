@@ -101,15 +101,20 @@ def _matrix(sketches: pd.Series) -> np.ndarray:
 
 
 def _check_signatures(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) whose signatures are similar enough, and how ``alike`` these are."""
+    """Pairs (a, b) whose signatures are similar enough, and how ``alike`` these are.
 
-    @F.pandas_udf("double")
-    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(_alike(_matrix(a), _matrix(b)))
+    Measured and filtered in one step: Spark would move a filter on a measured column
+    below it and measure every pair twice, with two Python workers for each task.
+    """
+
+    def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            measured = frame[["a", "b"]].assign(alike=_alike(_matrix(frame["sketch_a"]), _matrix(frame["sketch_b"])))
+            yield measured[measured["alike"] >= similarity - MARGIN]
 
     one, other = (signed.select(F.col("key").alias(k), F.col("sketch").alias(f"sketch_{k}")) for k in "ab")
-    both = pairs.join(one, "a").join(other, "b").select("a", "b", alike("sketch_a", "sketch_b").alias("alike"))
-    return both.where(F.col("alike") >= similarity - MARGIN)
+    both = pairs.select("a", "b").join(one, "a").join(other, "b").select("a", "b", "sketch_a", "sketch_b")
+    return both.mapInPandas(check, "a long, b long, alike double")
 
 
 def _sets_of(keys: DataFrame, docs: DataFrame, key: str, text: str, width: int) -> DataFrame:

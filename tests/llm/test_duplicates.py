@@ -99,6 +99,15 @@ def test_pairs_within_a_crowd_sharing_a_passage(spark, monkeypatch, block):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_signatures_are_measured_once(spark):
+    sketches = [(1, bytes(140)), (2, bytes(140)), (3, bytes(range(1, 141)))]
+    signed = spark.createDataFrame(sketches, "key long, sketch binary")
+    checked = near_dedup._check_signatures(spark.createDataFrame([(1, 2), (1, 3)], "a long, b long"), signed, 0.8)
+    assert [tuple(r) for r in checked.collect()] == [(1, 2, 1.0)]
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") + plan.count("MapInPandas") == 1
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert exact_dedup.equal_texts(none).count() == 0
