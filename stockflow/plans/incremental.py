@@ -84,6 +84,7 @@ class MergedTable:
         month_of: str | None = None,
         running: bool = False,
         measures: Sequence[str] = (),
+        whole_extracts: bool = False,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -92,6 +93,7 @@ class MergedTable:
         self.month_of = month_of
         self.running = running
         self.measures = tuple(measures)
+        self.whole_extracts = whole_extracts
 
     # -- state on disk ----------------------------------------------------
     def _path(self, part: str) -> str:
@@ -151,8 +153,9 @@ class MergedTable:
         to ``arrivals/after=<last applied>``, range partitioned by batch and
         key and sorted by batch, so the source is scanned once however many
         merges follow, a large batch is spread over many tasks, and each merge
-        reads only the files whose batch range it needs. Writing the same
-        arrivals again gives the same files. ``max_merges`` stops after that
+        reads only the files whose batch range it needs. Whole extracts are large
+        and mostly come in files of their own, so they are only sorted, not moved.
+        Writing the same arrivals again gives the same files. ``max_merges`` stops after that
         many merges, as a stop would; the next call carries on from the
         recorded batch.
         """
@@ -162,7 +165,11 @@ class MergedTable:
         todo = changes if done is None else changes.where(F.col(BATCH) > F.lit(done))
         key = [c for c in todo.columns if c != BATCH][:1]
         arrivals = self._path(f"arrivals/after={_tag(done) if done is not None else 'start'}")
-        todo.repartitionByRange(BATCH, *key).sortWithinPartitions(BATCH).write.mode("overwrite").parquet(arrivals)
+        if self.whole_extracts:
+            ordered = todo.sortWithinPartitions(BATCH, *key)
+        else:
+            ordered = todo.repartitionByRange(BATCH, *key).sortWithinPartitions(BATCH)
+        ordered.write.mode("overwrite").parquet(arrivals)
         written = self.spark.read.parquet(arrivals)
         pending = sorted(r[0] for r in written.select(BATCH).distinct().collect())
         runs = [pending[i : i + batches_per_merge] for i in range(0, len(pending), batches_per_merge)]
@@ -420,34 +427,28 @@ ORDER_LINE_DATES = ("receiving_date", "invoice_date", "pay_date")
 LINE_SEQ = "line_seq"
 
 
-def numbered_order_lines(extract: DataFrame) -> DataFrame:
-    """One extract's distinct lines, numbered within lines that share every placed column.
-
-    Exact repeats count once. Distinct lines that share the placed columns
-    (split deliveries) are told apart by ``line_seq``, counted in order of
-    their dates with unknown dates last.
-    """
-    order = [F.col(c).asc_nulls_last() for c in ORDER_LINE_DATES]
-    seq = Window.partitionBy(*ORDER_LINE_KEY).orderBy(*order)
-    # Dealt out once, for the numbering too.
-    return deal(extract.select(*ORDER_LINE_KEY, *ORDER_LINE_DATES), "inventory_id", "po_number").dropDuplicates().withColumn(
-        LINE_SEQ, F.row_number().over(seq)
-    )
-
-
 def order_line_fold(previous: DataFrame | None, extract: DataFrame) -> DataFrame:
     """Take over every order line that the extract holds; keep those it lacks.
 
     Lines that share all placed columns are replaced together, so each keeps
-    its own dates.
+    its own dates. Exact repeats count once. Distinct lines that share the placed
+    columns (split deliveries) are told apart by ``line_seq``, counted in order of
+    their dates with unknown dates last.
     """
-    newer = numbered_order_lines(extract).select(*ORDER_LINE_KEY, LINE_SEQ, *ORDER_LINE_DATES)
-    if previous is None:
-        return newer
-    placed = newer.select(*ORDER_LINE_KEY).distinct()
-    # vendor_name can be NULL, so keys match null-safely.
-    match = [previous[k].eqNullSafe(placed[k]) for k in ORDER_LINE_KEY]
-    return newer.unionByName(previous.join(placed, match, "left_anti"))
+    newer = F.col("_newer")
+    rows = extract.select(*ORDER_LINE_KEY, *ORDER_LINE_DATES, F.lit(True).alias("_newer"))
+    if previous is not None:
+        rows = rows.unionByName(previous.select(*ORDER_LINE_KEY, *ORDER_LINE_DATES, F.lit(False).alias("_newer")))
+    # Old and new lines are dealt out and sorted once, which puts repeats side by side and the extract's lines first.
+    alike = Window.partitionBy(*ORDER_LINE_KEY).orderBy(newer.desc(), *(F.col(c).asc_nulls_last() for c in ORDER_LINE_DATES))
+    line = F.struct("_newer", *ORDER_LINE_DATES)
+    numbered = deal(rows, "inventory_id").select(
+        "*",
+        F.dense_rank().over(alike).alias(LINE_SEQ),
+        F.first("_newer").over(alike).alias("_in_extract"),
+        line.eqNullSafe(F.lag(line).over(alike)).alias("_repeat"),
+    )
+    return numbered.where((newer == F.col("_in_extract")) & ~F.col("_repeat")).select(*ORDER_LINE_KEY, LINE_SEQ, *ORDER_LINE_DATES)
 
 
 def order_line_table(spark: SparkSession, root: str) -> MergedTable:
@@ -456,4 +457,4 @@ def order_line_table(spark: SparkSession, root: str) -> MergedTable:
     Each batch is a whole extract, so merge them one at a time
     (``apply(extracts, batches_per_merge=1)``).
     """
-    return MergedTable(spark, root, order_line_fold)
+    return MergedTable(spark, root, order_line_fold, whole_extracts=True)

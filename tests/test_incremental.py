@@ -149,6 +149,18 @@ def test_dates_stay_on_their_own_order_line(spark, tmp_path):
     assert {(r.receiving_date, r.pay_date) for r in result.collect()} == {(D(2025, 3, 8), D(2025, 3, 4)), (D(2025, 3, 6), None)}
 
 
+def test_old_and_new_order_lines_share_one_shuffle(spark):
+    """Made-up lines; those that the newer extract lacks stay, with their numbers."""
+    first = _orders(spark, [("A_1", 1, 4, None), ("B_1", 2, 3, D(2025, 3, 9)), ("B_1", 2, 3, D(2025, 3, 6))])
+    second = _orders(spark, [("A_1", 1, 4, D(2025, 3, 8)), ("A_1", 1, 4, D(2025, 3, 8)), ("C_1", 3, 1, None)])
+    kept = inc.order_line_fold(None, first)
+    merged = inc.order_line_fold(spark.createDataFrame(kept.collect(), kept.schema), second)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.inventory_id, r.line_seq, r.receiving_date) for r in merged.collect()) == [
+        ("A_1", 1, D(2025, 3, 8)), ("B_1", 1, D(2025, 3, 6)), ("B_1", 2, D(2025, 3, 9)), ("C_1", 1, None),
+    ]
+
+
 def test_month_folders_rewrite_only_changed_and_later_months(spark, tmp_path):
     """Made-up movements over three months; late lines land in earlier months."""
     schema = "batch int, inventory_id string, date date, quantity bigint"
