@@ -86,3 +86,15 @@ def test_forecast_on_held_out_weeks(spark):
         actual_total += actual
     assert forecast.count() == 3 * 28
     assert errors / actual_total < 0.05
+
+
+def test_demand_series_is_built_once(spark):
+    """A made-up position known only from its opening stock gets a forecast without a second pass over the demand."""
+    day = date(2025, 3, 3)
+    demand = spark.createDataFrame([("P1", day, 7)], "inventory_id string, demand_date date, quantity int")
+    sales = spark.createDataFrame([("P1", day, 2)], "inventory_id string, sales_date date, sales_quantity long")
+    opening = spark.createDataFrame([("P1", day), ("P2", day)], "inventory_id string, start_date date")
+    forecast = fc.demand_forecast(demand, sales, opening, horizon_days=1)
+    # Sales by line, demand and sales by day, and the days by position.
+    assert forecast._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3
+    assert {r["inventory_id"]: r["level"] for r in forecast.collect()} == {"P1": 7.0, "P2": 0.0}
