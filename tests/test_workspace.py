@@ -1,4 +1,4 @@
-"""The fingerprint of source files."""
+"""The fingerprint of source files, and how shared tables are kept, joined and deleted."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import os
 import time
 
 from stockflow.plans import jobs
+from stockflow.plans.analysis import StockAnalysis
 from stockflow.plans.workspace import Workspace, source_fingerprint
+from stockflow.sources.tables import StockTables
 
 
 def test_many_files_are_listed_quickly_and_changes_are_seen(spark, tmp_path):
@@ -44,3 +46,12 @@ def test_tables_of_an_earlier_run_stay(spark, tmp_path):
     spark.range(4).write.parquet(path)
     assert workspace.table("old", lambda: spark.range(0), []).count() == 4
     assert workspace.release() == {} and spark.read.parquet(path).count() == 4
+
+
+def test_shared_tables_do_not_pass_through_the_driver(spark, tmp_path):
+    """However small its files are, a shared table is joined without sending it whole to every task."""
+    analysis = StockAnalysis(StockTables(), Workspace(spark, str(tmp_path), {}))
+    kept = [analysis._keep(name, lambda: spark.range(5).toDF("id"), ()) for name in ("left", "right")]
+    joined = kept[0].join(kept[1], "id")
+    assert joined.count() == 5
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
