@@ -25,6 +25,21 @@ def test_many_files_are_listed_quickly_and_changes_are_seen(spark, tmp_path):
     assert source_fingerprint(spark, str(tmp_path / "none")) == "missing"
 
 
+def test_large_tables_get_more_shuffle_partitions(spark, tmp_path):
+    """A fixed number of partitions would hold ever more rows each, until they spill."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    try:
+        for megabytes, partitions in ((100, before), (300, "32"), (10, "32")):
+            (tmp_path / "store_sales.parquet").mkdir(exist_ok=True)
+            with open(tmp_path / "store_sales.parquet" / "part-0", "wb") as file:  # made up for the test: only its size matters
+                file.truncate(megabytes * 2**20)
+            Workspace.for_folder(spark, str(tmp_path), ("store_sales",))
+            assert spark.conf.get(setting) == partitions
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_released_tables_are_deleted_unless_in_use(spark, data_root, tmp_path):
     sources = {"a": "1"}
     one, other = (Workspace(spark, str(tmp_path), sources) for _ in range(2))
