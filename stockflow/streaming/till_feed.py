@@ -20,20 +20,21 @@ current answer as a batch DataFrame.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockflow.functions import distinct_rows
+from stockflow.functions import deal, distinct_rows
 from stockflow.functions.dates import MICROS_PER_DAY, utc_day
 from stockflow.plans import incremental as inc
 from stockflow.sources.tables import SCHEMAS
 
 SALES = "store_sales"
 BATCH_ID = "batch_id"
-LINE, RECORDED_DAY = "line_hash", "recorded_day"
+LINE, RECORDED_DAY, DAY_PART = "line_hash", "recorded_day", "day_part"
 LINE_LOG = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in SCHEMAS[SALES])}, {LINE} long, {BATCH_ID} long, {RECORDED_DAY} date"
 
 # Running totals are compacted once in so many micro-batches.
@@ -63,10 +64,14 @@ def _log(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def new_lines(batch: DataFrame, batch_id: int, log: str) -> DataFrame:
     """The distinct lines of a micro-batch that no earlier one brought, written to ``log``."""
     spark = batch.sparkSession
-    lines = distinct_rows(batch).withColumn(LINE, F.xxhash64(*batch.columns)).withColumn(RECORDED_DAY, utc_day(F.col("recorded_at")))
-    days = [r[0] for r in batch.select(utc_day(F.col("recorded_at"))).distinct().collect()]
+    named = batch.withColumn(LINE, F.xxhash64(*batch.columns)).withColumn(RECORDED_DAY, utc_day(F.col("recorded_at")))
+    days = [r[0] for r in named.select(RECORDED_DAY).distinct().collect()]
+    # A day's lines, or each of a few parts of them, go to one task; otherwise every task would write a file for every day.
+    parts = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / max(len(days), 1))
+    fresh = deal(named.withColumn(DAY_PART, F.pmod(LINE, F.lit(parts))), RECORDED_DAY, DAY_PART).dropDuplicates().drop(DAY_PART)
     earlier = _log(spark, log, LINE_LOG).where((F.col(BATCH_ID) < batch_id) & F.col(RECORDED_DAY).isin(days))
-    fresh = lines.join(earlier.select(RECORDED_DAY, LINE), [RECORDED_DAY, LINE], "left_anti")
+    if not earlier.isEmpty():
+        fresh = fresh.join(earlier.select(RECORDED_DAY, LINE), [RECORDED_DAY, LINE], "left_anti").hint("rebalance", RECORDED_DAY)
     fresh.write.mode("overwrite").partitionBy(RECORDED_DAY).parquet(f"{log}/{BATCH_ID}={batch_id}")
     return _log(spark, log, LINE_LOG).where(F.col(BATCH_ID) == batch_id).select(*batch.columns)
 

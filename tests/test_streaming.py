@@ -47,6 +47,19 @@ def _at(day: date, hour: int) -> datetime:
 D0 = date(2025, 3, 1)
 
 
+def test_lines_of_a_day_are_logged_in_few_files(spark, tmp_path):
+    """Reading the log opens every file of a day, so their number must not grow with that of tasks times days."""
+    days = [D0 + timedelta(n) for n in range(8)]
+    for name in ("f1", "f2"):  # the second file brings the first one's lines again and one more a day
+        lines = [_line(f"A_{i}", 1, 1, d, _at(d, 10)) for d in days for i in range(40 + (name == "f2"))]
+        _write_file(tmp_path / "feed", name, lines)
+    root = tmp_path / "job"
+    tf.run_position_sales(tf.read_till_feed(spark, str(tmp_path / "feed"), 1), str(root)).awaitTermination()
+    assert tf.position_sales_result(spark, str(root)).agg({"units": "sum"}).first()[0] == 8 * 41
+    for batch in (0, 1):
+        assert len(list((root / "position_sales_lines" / f"batch_id={batch}").rglob("*.parquet"))) <= 8
+
+
 def test_position_sales_restart_counts_each_line_once(spark, tmp_path):
     feed, root = tmp_path / "feed", str(tmp_path / "job")
     first = [_line("A_1", 1, 2, D0, _at(D0, 10)), _line("A_1", 1, 3, D0, _at(D0, 11))]
